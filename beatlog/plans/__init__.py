@@ -13,6 +13,20 @@ from __future__ import annotations
 
 from importlib import resources
 
+from beatlog.plans.clearance import (
+    CLEARANCE_RANK_SPARK_SQL,
+    area_volume_rank_by_year,
+    clearance_by_offence_class,
+    clearance_ordinal,
+    clearance_rank,
+    clearance_rank_sql,
+    clearance_rank_top3,
+    clearance_trend,
+    offence_counts,
+    status_mix_by_area_year,
+    weapon_type_counts,
+    yearly_area_rate_lists,
+)
 from beatlog.plans.victims import (
     age_band_clearance,
     approx_victim_age_quantiles,
