@@ -27,6 +27,22 @@ from beatlog.plans.clearance import (
     weapon_type_counts,
     yearly_area_rate_lists,
 )
+from beatlog.plans.locations import (
+    cross_street_intersections,
+    location_hotspots,
+    location_quality_report,
+)
+from beatlog.plans.profiles import (
+    approx_distinct_reports,
+    area_month_rolling_counts,
+    area_year_counts,
+    hour_of_day_profile,
+    multi_offence_counts,
+    premise_counts_by_area,
+    report_delay_profile,
+    sampled_area_counts,
+    weekday_profile,
+)
 from beatlog.plans.victims import (
     age_band_clearance,
     approx_victim_age_quantiles,
