@@ -32,6 +32,17 @@ from beatlog.plans.locations import (
     location_hotspots,
     location_quality_report,
 )
+from beatlog.plans.mo_codes import (
+    approx_mo_heavy_hitters,
+    incident_mo_tokens,
+    mo_code_components,
+    mo_code_dictionary,
+    mo_code_frequency,
+    mo_code_pairs,
+    top_mo_codes_per_area,
+    unknown_mo_codes,
+    weapon_code_set,
+)
 from beatlog.plans.profiles import (
     approx_distinct_reports,
     area_month_rolling_counts,

@@ -42,9 +42,25 @@ def bag(rows, digits: int = 9) -> Counter:
     return Counter(tuple(norm(x, digits) for x in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(norm(v, 6))) for v in row)
+
+
 def assert_same_rows(spark_rows, duck_rows, digits: int = 9):
-    a, b = bag(spark_rows, digits), bag(duck_rows, digits)
-    if a != b:
-        only_a = list((a - b).items())[:5]
-        only_b = list((b - a).items())[:5]
-        raise AssertionError(f"{sum(a.values())} vs {sum(b.values())} rows; only spark: {only_a}; only duckdb: {only_b}")
+    """Same multiset of rows; floats agree to about nine significant digits."""
+    a = sorted((tuple(norm(x, 15) for x in r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(norm(x, 15) for x in r) for r in duck_rows), key=_sort_key)
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return
+    ca, cb = bag(spark_rows, digits), bag(duck_rows, digits)
+    only_a = list((ca - cb).items())[:5]
+    only_b = list((cb - ca).items())[:5]
+    raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only duckdb: {only_b}")
