@@ -89,6 +89,41 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     return staged.withColumn(out, F.when(located, best)).drop(*names)
 
 
+def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_match: str,
+                                   site_match: str, lat: str = "lat", lon: str = "lon",
+                                   key: str = "division", nearest: str = "nearest", matching: str = "matching",
+                                   max_sites_per_pass: int = MAX_SITES_PER_PASS) -> DataFrame:
+    """Add the nearest site and the site whose ``site_match`` equals the point's ``point_match``.
+
+    Both are ``struct(km, key, <site_match>)`` computed from the same list of
+    distances, so "is the matching site the nearest?" compares identical
+    numbers. ``matching`` is NULL when no usable site matches. ``sites`` comes
+    from ``usable_sites(..., extra=(site_match,))``.
+    """
+    arrays = _site_arrays(sites, key, (site_match,), max_sites_per_pass)
+    if not arrays:
+        empty = F.struct(F.lit(None).cast("double").alias("km"),
+                         F.lit(None).cast(sites.schema[key].dataType).alias("key"),
+                         F.lit(None).cast(sites.schema[site_match].dataType).alias(site_match))
+        return points.withColumn(nearest, F.when(F.lit(False), empty)).withColumn(matching, F.col(nearest))
+    staged, nearest_parts, matching_parts, names = points, [], [], []
+    for i, arr in enumerate(arrays):
+        name = f"_dist{i}"
+        names += [name, f"_sites{i}"]
+        staged = staged.withColumn(f"_sites{i}", arr)
+        staged = staged.withColumn(name, F.transform(F.col(f"_sites{i}"), lambda s: F.struct(
+            haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"),
+            s["key"].alias("key"), s[site_match].alias(site_match))))
+        nearest_parts.append(F.array_min(F.col(name)))
+        matching_parts.append(F.get(F.filter(F.col(name), lambda d: d[site_match] == F.col(point_match)), 0))
+    best = nearest_parts[0] if len(nearest_parts) == 1 else F.least(*nearest_parts)
+    own = matching_parts[0] if len(matching_parts) == 1 else F.coalesce(*matching_parts)
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    return (staged.withColumn(nearest, F.when(located, best))
+            .withColumn(matching, F.when(located, own))
+            .drop(*names))
+
+
 def site_pairs(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
                key: str = "division", distance=None,
                max_sites_per_pass: int = MAX_SITES_PER_PASS) -> DataFrame:

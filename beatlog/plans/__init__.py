@@ -54,6 +54,19 @@ from beatlog.plans.profiles import (
     sampled_area_counts,
     weekday_profile,
 )
+from beatlog.plans.stations import (
+    area_station_proximity,
+    hotspot_kmeans,
+    incident_station_pairs,
+    nearest_station_all,
+    station_distance_bands,
+    station_distance_udf,
+    station_weapon_load_by_year,
+    weapon_incidents,
+    weapon_nearest_station,
+    weapon_share_by_area,
+    weapon_station_load,
+)
 from beatlog.plans.victims import (
     age_band_clearance,
     approx_victim_age_quantiles,
