@@ -27,6 +27,21 @@ from beatlog.plans.clearance import (
     weapon_type_counts,
     yearly_area_rate_lists,
 )
+from beatlog.plans.extracts import (
+    crime_exact_dedup,
+    crime_union_eras,
+    duplicate_reports,
+    incident_clean_parse,
+    ingest_catalog,
+)
+from beatlog.plans.income import (
+    income_per_person,
+    income_per_person_csv,
+    income_per_person_sorted,
+    income_quintiles,
+    zip_income_conflicts,
+    zip_key_coverage,
+)
 from beatlog.plans.locations import (
     cross_street_intersections,
     location_hotspots,
