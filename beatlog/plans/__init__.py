@@ -11,8 +11,7 @@ returns that text.
 
 from __future__ import annotations
 
-from importlib import resources
-
+from beatlog._statements import statement, statement_names
 from beatlog.plans.clearance import (
     CLEARANCE_RANK_SPARK_SQL,
     area_volume_rank_by_year,
@@ -98,9 +97,9 @@ from beatlog.plans.victims import (
 
 def job_sql(name: str) -> str:
     """The DuckDB statement of job ``name``'s result."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return statement(__package__, name)
 
 
 def jobs_with_sql() -> list[str]:
     """Names of the jobs that have a DuckDB statement."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return statement_names(__package__)

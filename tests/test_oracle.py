@@ -9,26 +9,26 @@ from __future__ import annotations
 
 import pytest
 
-from beatlog import plans
+from beatlog import plans, streaming
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
-JOBS = plans.jobs_with_sql()
+JOBS = [(plans, n) for n in plans.jobs_with_sql()] + [(streaming, n) for n in streaming.jobs_with_sql()]
+IDS = [n for _, n in JOBS]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_sql(spark, name, folder):
+@pytest.mark.parametrize("package,name", JOBS, ids=IDS)
+def test_job_matches_sql(spark, package, name, folder):
     base = data_dir(folder)
-    job = getattr(plans, name)
-    result = job(spark, base)
-    expected = duck(base).execute(plans.job_sql(name)).fetchall()
+    result = getattr(package, name)(spark, base)
+    expected = duck(base).execute(package.job_sql(name)).fetchall()
     assert_same_rows(result.collect(), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_columns_match_sql(spark, name):
+@pytest.mark.parametrize("package,name", JOBS, ids=IDS)
+def test_columns_match_sql(spark, package, name):
     base = data_dir("sf0.001")
-    result = getattr(plans, name)(spark, base)
-    cols = [d[0] for d in duck(base).execute(plans.job_sql(name)).description]
+    result = getattr(package, name)(spark, base)
+    cols = [d[0] for d in duck(base).execute(package.job_sql(name)).description]
     assert result.columns == cols
