@@ -92,12 +92,12 @@ def not_null_island(lat: Column, lon: Column) -> Column:
 
 def mo_tokens(c: Column) -> Column:
     """The non-empty pieces of ``c`` between runs of white space; NULL text gives none."""
-    return F.filter(F.split(F.coalesce(c, F.lit("")), r"\s+"), lambda t: t != "")
+    return F.array_remove(F.split(F.coalesce(c, F.lit("")), r"\s+"), "")
 
 
 def word_tokens(c: Column) -> Column:
     """Runs of letters, digits and underscores in ``c``; NULL text gives none."""
-    return F.filter(F.split(F.coalesce(c, F.lit("")), r"[^\p{L}\p{Nd}_]+"), lambda t: t != "")
+    return F.array_remove(F.split(F.coalesce(c, F.lit("")), r"[^\p{L}\p{Nd}_]+"), "")
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -1,7 +1,9 @@
 """Seeded k-means (Lloyd's rounds) over a large point table.
 
-Centres are few (one per seed), so each round ships them to the tasks as a
-literal array; every point picks its centre inside one projection, and one
+Centres are few (one per seed), so each round writes them into the plan as
+constants: up to ``MAX_INLINE_CENTRES`` they become one generated distance
+expression each (whole-stage code), beyond that a literal array searched with
+array functions. Every point picks its centre inside one projection, and one
 aggregation per round returns per-centre sums and counts (partial aggregation
 first, so each task sends at most one row per centre). Only the k centre rows
 reach the Spark driver, never the points.
@@ -13,21 +15,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatlog.operators.nearest import inline_search, spread_for_cpu
+
 # Most centres shipped as a literal array.
 MAX_CENTRES = 10_000
 
+# Most centres written as one generated expression each.
+MAX_INLINE_CENTRES = 256
+
 
 def _centre_array(centres: list[tuple]) -> Column:
     return F.array(*[F.struct(F.lit(c_id).alias("id"), F.lit(float(c_lat)).alias("lat"),
                               F.lit(float(c_lon)).alias("lon")) for c_id, c_lat, c_lon in centres])
 
 
-def _assign(centres: list[tuple], lat: Column, lon: Column) -> Column:
-    """Id of the centre with the smallest squared degree difference; ties to the smaller id."""
+def _squared_degrees(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    return (lat1 - lat2) * (lat1 - lat2) + (lon1 - lon2) * (lon1 - lon2)
+
+
+def _squared_degrees_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return f"(({lat1} - {lat2}) * ({lat1} - {lat2}) + ({lon1} - {lon2}) * ({lon1} - {lon2}))"
+
+
+def _with_assignment(pts: DataFrame, centres: list[tuple], out: str, id_type: T.DataType) -> DataFrame:
+    """Add ``out``: id of the centre with the smallest squared degree difference, ties to the smaller id."""
+    if len(centres) <= MAX_INLINE_CENTRES:
+        rows = [{"id": c_id, "lat": c_lat, "lon": c_lon} for c_id, c_lat, c_lon in centres]
+        staged = inline_search(pts, rows, "_lat", "_lon", key="id", types={"id": id_type},
+                               distance_sql=_squared_degrees_sql, site_lat="lat", site_lon="lon", prefix=f"_{out}")
+        return staged.withColumn(out, F.col(f"_{out}_site.key")).drop(f"_{out}_km", f"_{out}_site")
+
     def candidate(c: Column) -> Column:
-        d2 = (lat - c["lat"]) * (lat - c["lat"]) + (lon - c["lon"]) * (lon - c["lon"])
+        d2 = _squared_degrees(F.col("_lat"), F.col("_lon"), c["lat"], c["lon"])
         return F.struct(d2.alias("d2"), c["id"].alias("id"))
-    return F.array_min(F.transform(_centre_array(centres), candidate))["id"]
+    return pts.withColumn(out, F.array_min(F.transform(_centre_array(centres), candidate))["id"])
 
 
 def seeded_kmeans(spark: SparkSession, points: DataFrame, seeds: DataFrame, id_col: str = "id",
@@ -40,33 +61,41 @@ def seeded_kmeans(spark: SparkSession, points: DataFrame, seeds: DataFrame, id_c
     its points; a centre without points stays. Stops when no assignment
     changes from the round before, or after ``max_rounds`` rounds. ``points``
     counts the assignments of the last round.
+
+    Coordinates are summed as exact decimals, so a centre's mean depends only
+    on its set of points, not on the order Spark adds them in. Then "no point
+    changed centre" is the same as "no centre moved", which is tested on the
+    k centres at the Spark driver without a second pass over the points.
     """
     n_seeds = seeds.count()
     if n_seeds > MAX_CENTRES:
         raise ValueError(f"{n_seeds} seeds exceed the {MAX_CENTRES} centres this operator ships per round")
     id_type = seeds.schema[id_col].dataType
-    centres = sorted((r[0], r[1], r[2]) for r in seeds.select(id_col, seed_lat, seed_lon).collect())
+    centres = sorted((r[0], float(r[1]), float(r[2])) for r in seeds.select(id_col, seed_lat, seed_lon).collect())
     counts: dict = {c[0]: 0 for c in centres}
-    pts = points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
+    # The rounds rescan the same narrow points; keep them spread over all
+    # cores and cached (a lost block is recomputed from the source scan).
+    pts = spread_for_cpu(points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))).persist()
+    exact = T.DecimalType(38, 12)
+    for _ in range(max_rounds):
         if not centres:
             break
-        now = _assign(centres, F.col("_lat"), F.col("_lon"))
-        before = _assign(previous, F.col("_lat"), F.col("_lon")) if previous else F.lit(None)
-        rows = (pts.select(now.alias("_c"), (now != before).alias("_moved"), "_lat", "_lon")
+        rows = (_with_assignment(pts, centres, "_c", id_type)
                 .groupBy("_c")
-                .agg(F.count(F.lit(1)).alias("n"), F.avg("_lat").alias("m_lat"), F.avg("_lon").alias("m_lon"),
-                     F.count_if(F.col("_moved")).alias("moved"))
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.col("_lat").cast(exact)).alias("s_lat"),
+                     F.sum(F.col("_lon").cast(exact)).alias("s_lon"))
                 .collect())
         stats = {r["_c"]: r for r in rows}
-        moved = sum(r["moved"] for r in rows)
-        previous = centres
-        centres = [(c_id, stats[c_id]["m_lat"], stats[c_id]["m_lon"]) if c_id in stats else (c_id, c_lat, c_lon)
-                   for c_id, c_lat, c_lon in centres]
+        moved = [(c_id, float(stats[c_id]["s_lat"] / stats[c_id]["n"]), float(stats[c_id]["s_lon"] / stats[c_id]["n"]))
+                 if c_id in stats else (c_id, c_lat, c_lon)
+                 for c_id, c_lat, c_lon in centres]
         counts = {c_id: (stats[c_id]["n"] if c_id in stats else 0) for c_id, _, _ in centres}
-        if round_no > 1 and moved == 0:
+        settled = moved == centres
+        centres = moved
+        if settled:
             break
+    pts.unpersist()
     schema = T.StructType([T.StructField(id_col, id_type), T.StructField("center_lat", T.DoubleType()),
                            T.StructField("center_lon", T.DoubleType()), T.StructField("points", T.LongType())])
     return spark.createDataFrame([(c_id, float(c_lat), float(c_lon), int(counts[c_id]))

@@ -1,15 +1,16 @@
 """Nearest-site search and point-site pairs by great-circle distance.
 
-Sites (police stations) form a small dimension. Their coordinates are gathered
-into one array by a scalar subquery, which Spark runs once and ships with the
-task as a constant; each point then scans that array inside one projection:
-no join, no shuffle, and the work per point is linear in the number of sites.
-
-The array is only built after the site count has been checked against
-``max_sites_per_pass``. Larger site tables are split into hash buckets of at
-most that size, one scalar subquery each, and the per-bucket minima are folded
-with ``least``: the answer stays exact, no pass ships more than the bound, and
-the points are still scanned in a single stage.
+Sites (police stations) form a small dimension. After the site count has been
+checked, a site table of at most ``MAX_INLINE_SITES`` rows is written into the
+plan as constants: one distance expression per site and a ``least`` over
+``(km, key)`` structs. Spark compiles that into the scan's whole-stage code,
+so each point finds its nearest site in one projection: no join, no shuffle,
+no per-element interpretation.
+
+Larger site tables are never inlined. They are split into hash buckets of at
+most ``max_sites_per_pass`` sites, each shipped once as a scalar-subquery
+array and searched per point with array functions; per-bucket minima fold
+with ``least``. The answer stays exact and no pass ships more than the bound.
 """
 
 from __future__ import annotations
@@ -17,7 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlog.functions.geo import haversine_km
+from pyspark.sql import types as T
+
+from beatlog.functions.geo import haversine_km, haversine_sql
+
+# Most sites written into a plan as constants (one distance expression each).
+MAX_INLINE_SITES = 256
+
+# Sites per generated projection; keeps each generated method small enough
+# for the JVM to compile it.
+INLINE_CHUNK = 8
 
 # Most sites shipped to tasks in one array; a conservative bound that keeps a
 # pass at a few MB whatever the width of the key.
@@ -37,10 +47,113 @@ def _site_struct(key: str, extra: tuple[str, ...]) -> Column:
                     F.col(key).alias("key"), *[F.col(e) for e in extra])
 
 
+def _inline_rows(sites: DataFrame, key: str, extra: tuple[str, ...]) -> tuple[int, list | None]:
+    """Site count, and the site rows themselves when there are at most ``MAX_INLINE_SITES``."""
+    n = sites.count()
+    if n == 0 or n > MAX_INLINE_SITES:
+        return n, None
+    rows = sites.select(key, "site_lat", "site_lon", *extra).collect()
+    return n, sorted(rows, key=lambda r: (r[0] is None, r[0]))
+
+
+def spread_for_cpu(points: DataFrame) -> DataFrame:
+    """Spread a coarse batch input over all cores before CPU-bound per-row work.
+
+    A large table already has far more partitions than cores, so this is a
+    no-op at scale; a single-file input (one task per row group) gets a
+    round-robin shuffle of its narrow projected rows.
+    """
+    if points.isStreaming:
+        return points
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(cores) if points.rdd.getNumPartitions() < cores else points
+
+
+def _chunks(rows: list, size: int = INLINE_CHUNK) -> list[list]:
+    return [rows[i:i + size] for i in range(0, len(rows), size)]
+
+
+def sql_literal(value, dtype: T.DataType) -> str:
+    """``value`` as Spark SQL literal text of type ``dtype``."""
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StringType):
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CAST({float(value)!r}D AS {dtype.simpleString()})"
+    return f"CAST({value!r} AS {dtype.simpleString()})"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def inline_search(points: DataFrame, rows: list, lat: str, lon: str, key: str, types: dict,
+                  extra: tuple[str, ...] = (), point_match: str | None = None, site_match: str | None = None,
+                  distance_sql=haversine_sql, site_lat: str = "site_lat", site_lon: str = "site_lon",
+                  prefix: str = "_best") -> DataFrame:
+    """Add ``<prefix>_km``, ``<prefix>_site`` (struct of key and extras) and, when matching, ``<prefix>_own``.
+
+    ``rows`` are the sites, already collected (a checked, small set) and in
+    key order; ``types`` gives the Spark type of ``key`` and each extra. They
+    are processed in chunks of ``INLINE_CHUNK``: each chunk adds one distance
+    column per site (coordinates as constants), then folds them into the
+    running best. Every chunk is its own projection, so each generated method
+    stays small enough for the JVM to compile; expressions are passed as SQL
+    text, one parse per projection. Within a chunk the first site at the
+    smallest distance wins, and a later chunk replaces the best only when
+    strictly closer, so equal distances keep the smaller key.
+    ``<prefix>_own`` is the distance to the first site whose ``site_match``
+    equals the point's ``point_match``.
+    """
+    best_km, best_site, own_km = f"{prefix}_km", f"{prefix}_site", f"{prefix}_own"
+    base_columns = [_q(c) for c in points.columns if c not in (best_km, best_site, own_km)]
+    staged = points
+    first = True
+    for c, chunk in enumerate(_chunks(rows)):
+        names = [f"{prefix}_d{c}_{i}" for i in range(len(chunk))]
+        staged = staged.selectExpr("*", *[
+            f"{distance_sql(_q(lat), _q(lon), sql_literal(r[site_lat], T.DoubleType()), sql_literal(r[site_lon], T.DoubleType()))}"
+            f" AS {_q(n)}" for n, r in zip(names, chunk)])
+        km = names[0] if len(names) == 1 else "least(" + ", ".join(_q(n) for n in names) + ")"
+        km = _q(km) if len(names) == 1 else km
+
+        def site_struct(r) -> str:
+            fields = [f"'key', {sql_literal(r[key], types[key])}"] + [f"'{e}', {sql_literal(r[e], types[e])}" for e in extra]
+            return "named_struct(" + ", ".join(fields) + ")"
+        site = "coalesce(" + ", ".join(f"CASE WHEN {_q(n)} = {km} THEN {site_struct(r)} END"
+                                       for n, r in zip(names, chunk)) + ")"
+        if first:
+            new_km, new_site = km, site
+        else:
+            take = f"({_q(best_km)} IS NULL OR {km} < {_q(best_km)})"
+            new_km = f"CASE WHEN {take} THEN {km} ELSE {_q(best_km)} END"
+            new_site = f"CASE WHEN {take} THEN {site} ELSE {_q(best_site)} END"
+        folded = [f"{new_km} AS {_q(best_km)}", f"{new_site} AS {_q(best_site)}"]
+        if point_match is not None:
+            own = ("coalesce(" + ", ".join(
+                f"CASE WHEN {_q(point_match)} = {sql_literal(r[site_match], types[site_match])} THEN {_q(n)} END"
+                for n, r in zip(names, chunk)) + ", CAST(NULL AS DOUBLE))")
+            folded.append(f"{own if first else f'coalesce({_q(own_km)}, {own})'} AS {_q(own_km)}")
+        staged = staged.selectExpr(*base_columns, *folded)
+        first = False
+    return staged
+
+
+def _nearest_struct(key: str, extra: tuple[str, ...]) -> Column:
+    km = F.col("_best_km")
+    return F.when(km.isNotNull(), F.struct(km.alias("km"), F.col("_best_site.key").alias("key"),
+                                           *[F.col(f"_best_site.{e}").alias(e) for e in extra]))
+
+
+def _least(parts: list[Column]) -> Column:
+    return parts[0] if len(parts) == 1 else F.least(*parts)
+
+
 def _site_arrays(sites: DataFrame, key: str, extra: tuple[str, ...],
-                 max_sites_per_pass: int) -> list[Column]:
+                 max_sites_per_pass: int, n: int | None = None) -> list[Column]:
     """Scalar-subquery arrays of the sites, each at most ``max_sites_per_pass`` long."""
-    n = sites.count()
+    n = sites.count() if n is None else n
     if n == 0:
         return []
     buckets = 1 if n <= max_sites_per_pass else -(-2 * n // max_sites_per_pass)
@@ -73,7 +186,13 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     key (binary order). Points with a NULL coordinate, or no site at all, get
     NULL. Each row is answered on its own, so the stage needs no shuffle.
     """
-    arrays = _site_arrays(sites, key, extra, max_sites_per_pass)
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    n, rows = _inline_rows(sites, key, extra)
+    if rows is not None:
+        types = {c: sites.schema[c].dataType for c in (key, *extra)}
+        staged = inline_search(spread_for_cpu(points), rows, lat, lon, key, types, extra)
+        return staged.withColumn(out, _nearest_struct(key, extra)).drop("_best_km", "_best_site")
+    arrays = _site_arrays(sites, key, extra, max_sites_per_pass, n)
     if not arrays:
         schema_struct = F.struct(F.lit(None).cast("double").alias("km"),
                                  F.lit(None).cast(sites.schema[key].dataType).alias("key"),
@@ -83,9 +202,7 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     staged = points
     for name, arr in zip(names, arrays):
         staged = staged.withColumn(name, arr)
-    minima = [_nearest_in(name, F.col(lat), F.col(lon), extra) for name in names]
-    best = minima[0] if len(minima) == 1 else F.least(*minima)
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    best = _least([_nearest_in(name, F.col(lat), F.col(lon), extra) for name in names])
     return staged.withColumn(out, F.when(located, best)).drop(*names)
 
 
@@ -100,7 +217,17 @@ def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_ma
     numbers. ``matching`` is NULL when no usable site matches. ``sites`` comes
     from ``usable_sites(..., extra=(site_match,))``.
     """
-    arrays = _site_arrays(sites, key, (site_match,), max_sites_per_pass)
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    n, rows = _inline_rows(sites, key, (site_match,))
+    if rows is not None:
+        types = {c: sites.schema[c].dataType for c in (key, site_match)}
+        staged = inline_search(spread_for_cpu(points), rows, lat, lon, key, types, (site_match,),
+                               point_match=point_match, site_match=site_match)
+        own = F.when(F.col("_best_own").isNotNull(), F.struct(F.col("_best_own").alias("km")))
+        return (staged.withColumn(nearest, _nearest_struct(key, (site_match,)))
+                .withColumn(matching, own)
+                .drop("_best_km", "_best_site", "_best_own"))
+    arrays = _site_arrays(sites, key, (site_match,), max_sites_per_pass, n)
     if not arrays:
         empty = F.struct(F.lit(None).cast("double").alias("km"),
                          F.lit(None).cast(sites.schema[key].dataType).alias("key"),
@@ -116,9 +243,8 @@ def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_ma
             s["key"].alias("key"), s[site_match].alias(site_match))))
         nearest_parts.append(F.array_min(F.col(name)))
         matching_parts.append(F.get(F.filter(F.col(name), lambda d: d[site_match] == F.col(point_match)), 0))
-    best = nearest_parts[0] if len(nearest_parts) == 1 else F.least(*nearest_parts)
+    best = _least(nearest_parts)
     own = matching_parts[0] if len(matching_parts) == 1 else F.coalesce(*matching_parts)
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     return (staged.withColumn(nearest, F.when(located, best))
             .withColumn(matching, F.when(located, own))
             .drop(*names))
@@ -153,10 +279,11 @@ def site_pairs(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str =
 
 
 def nearest_per_key(points: DataFrame, group: str, nearest: str = "nearest") -> DataFrame:
-    """The smallest ``nearest`` struct per ``group`` value.
+    """The smallest ``nearest`` struct per ``group`` value; groups with none are dropped.
 
-    ``min`` of a struct combines map-side, so a hot key (one id on a third of
-    the rows) is reduced inside each task before the shuffle.
+    ``min`` skips NULLs and combines map-side, so a hot key (one id on a third
+    of the rows) is reduced inside each task before the shuffle. Filtering
+    after the aggregate keeps the search expression evaluated once per row.
     """
-    return (points.where(F.col(nearest).isNotNull())
-            .groupBy(group).agg(F.min(nearest).alias(nearest)))
+    return (points.groupBy(group).agg(F.min(nearest).alias(nearest))
+            .where(F.col(nearest).isNotNull()))
