@@ -57,6 +57,7 @@ from beatlog.plans.mo_codes import (
     unknown_mo_codes,
     weapon_code_set,
 )
+from beatlog.plans.models import clearance_classifier, offence_from_mo_codes
 from beatlog.plans.profiles import (
     approx_distinct_reports,
     area_month_rolling_counts,
