@@ -57,16 +57,17 @@ def _inline_rows(sites: DataFrame, key: str, extra: tuple[str, ...]) -> tuple[in
 
 
 def spread_for_cpu(points: DataFrame) -> DataFrame:
-    """Spread a coarse batch input over all cores before CPU-bound per-row work.
+    """Spread a coarse input over all cores before CPU-bound per-row work.
 
-    A large table already has far more partitions than cores, so this is a
-    no-op at scale; a single-file input (one task per row group) gets a
-    round-robin shuffle of its narrow projected rows.
+    A large batch table already has far more partitions than cores, so this
+    is a no-op at scale; a single-file input (one task per row group) gets a
+    round-robin shuffle of its narrow projected rows. A stream's micro-batch
+    size is unknown when the plan is built, so its rows are always spread.
     """
-    if points.isStreaming:
-        return points
     cores = points.sparkSession.sparkContext.defaultParallelism
-    return points.repartition(cores) if points.rdd.getNumPartitions() < cores else points
+    if points.isStreaming or points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
 
 
 def _chunks(rows: list, size: int = INLINE_CHUNK) -> list[list]:
@@ -185,6 +186,10 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     ``sites`` comes from ``usable_sites``. Equal distances go to the smaller
     key (binary order). Points with a NULL coordinate, or no site at all, get
     NULL. Each row is answered on its own, so the stage needs no shuffle.
+
+    Filter points before the search, and on its result only after an
+    aggregation: a row filter on ``out`` is pushed below the search by the
+    optimizer and would evaluate it twice.
     """
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     n, rows = _inline_rows(sites, key, extra)

@@ -3,7 +3,8 @@
 Both are Spark ML pipelines, so fitting and scoring are distributed: the
 indexers make one pass over the training rows, the models aggregate their
 statistics with tree aggregation, and scoring is a per-row projection with
-no shuffle.
+no shuffle. Training rows from a coarse source are spread over all cores
+first, since every optimiser pass rescans them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlog.functions import age_band, loose_date, mo_tokens, solved_flag
+from beatlog.operators.nearest import spread_for_cpu
 from beatlog.sources import INCIDENT_TABLES, read_table, strip_column_names
 
 # Report attributes used to predict whether a case gets solved (status and
@@ -50,6 +52,9 @@ def _clearance_attributes(df: DataFrame) -> DataFrame:
 def clearance_pipeline(inputs=CLEARANCE_INPUTS) -> Pipeline:
     """Index and one-hot encode the attributes, then fit a logistic regression.
 
+    Each optimiser iteration is one pass over the training rows; the fit
+    settles well within 25 iterations on these attributes.
+
     Unseen and NULL values get their own slot, so every scored row has a
     probability.
     """
@@ -59,7 +64,7 @@ def clearance_pipeline(inputs=CLEARANCE_INPUTS) -> Pipeline:
         StringIndexer(inputCols=list(inputs), outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=1e-4),
     ])
 
 
@@ -68,7 +73,7 @@ def clearance_classifier(spark: SparkSession, base: str) -> DataFrame:
 
     A row counts as solved unless its status is exactly IC or CC.
     """
-    model = clearance_pipeline().fit(_clearance_attributes(_extract(spark, base, 1)))
+    model = clearance_pipeline().fit(spread_for_cpu(_clearance_attributes(_extract(spark, base, 1))))
     scored = model.transform(_clearance_attributes(_extract(spark, base, 2)))
     return scored.select("dr_no", vector_to_array("probability")[1].alias("p_solved"))
 
@@ -100,7 +105,7 @@ def offence_pipeline() -> Pipeline:
 
 def offence_from_mo_codes(spark: SparkSession, base: str) -> DataFrame:
     """Predicted offence code for every 2020s row with MO codes, from a model fitted on the 2010s rows."""
-    model = offence_pipeline().fit(_offence_attributes(_extract(spark, base, 1)))
+    model = offence_pipeline().fit(spread_for_cpu(_offence_attributes(_extract(spark, base, 1))))
     labels = model.stages[4].labels
     scored = model.transform(_offence_attributes(_extract(spark, base, 2)))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)

@@ -135,12 +135,19 @@ def first_report_stream(stream: DataFrame) -> DataFrame:
 
 
 def weapon_feed_stream(spark: SparkSession, base: str, stream: DataFrame) -> DataFrame:
-    """Located weapon incident rows with their nearest station (ties to the smaller division)."""
+    """Located weapon incident rows with their nearest station (ties to the smaller division).
+
+    Located rows always have a nearest station when any station has
+    coordinates, so no filter on the search result is needed (a filter there
+    would be pushed below the search and evaluate it twice).
+    """
+    sites = usable_sites(stations(spark, base))
     located = stream.where(is_located(F.col("lat"), F.col("lon")))
     marked = with_code_match(located, weapon_codes(mo_lines(spark, base)), out="_weapon").where("_weapon")
-    near = with_nearest_site(marked.select("dr_no", "lat", "lon"), usable_sites(stations(spark, base)))
-    return near.where(F.col("nearest").isNotNull()).select(
-        "dr_no", F.col("nearest.key").alias("division"), F.col("nearest.km").alias("km"))
+    if sites.isEmpty():
+        marked = marked.where(F.lit(False))
+    near = with_nearest_site(marked.select("dr_no", "lat", "lon"), sites)
+    return near.select("dr_no", F.col("nearest.key").alias("division"), F.col("nearest.km").alias("km"))
 
 
 def stream_area_year_counts(spark: SparkSession, base: str, checkpoint: str | None = None,
