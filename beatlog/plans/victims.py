@@ -113,8 +113,16 @@ def victim_demographics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def victims_oldest_first(spark: SparkSession, base: str) -> DataFrame:
-    """All incident rows, oldest victim first; NULL ages last (a distributed range sort)."""
-    return incidents(spark, base).orderBy(F.col("vict_age").desc_nulls_last())
+    """All incident rows, oldest victim first; NULL ages last (a distributed range sort).
+
+    Ages take about a hundred values and one of them (0, no person victim)
+    covers a large share of rows, so the range partitioner also sorts by a
+    hash of the whole row: rows of one age spread over many partitions
+    instead of landing in one task. Order among equal ages is left open.
+    """
+    rows = incidents(spark, base)
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns])
+    return rows.orderBy(F.col("vict_age").desc_nulls_last(), spread)
 
 
 def approx_victim_age_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
