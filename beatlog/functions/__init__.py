@@ -11,6 +11,7 @@ from beatlog.functions.columns import (
     bucketize,
     contains_any,
     is_located,
+    matches_any_token,
     mo_tokens,
     normalise_address,
     not_null_island,
@@ -35,7 +36,7 @@ __all__ = [
     "AGE_BANDS", "AGGRAVATED_ASSAULT", "EARTH_RADIUS_KM", "ELDERLY", "EXPORT_PATTERN",
     "OPEN_STATUSES", "WEAPON_WORDS", "age_band", "age_band_label", "bucketize",
     "contains_any", "distance_udf", "haversine_km", "haversine_py", "is_located",
-    "label_udf", "loose_date", "loose_year", "mo_tokens", "normalise_address",
+    "label_udf", "loose_date", "matches_any_token", "loose_year", "mo_tokens", "normalise_address",
     "not_null_island", "occurred_at", "parse_money", "safe_ratio", "solved_flag",
     "strict_timestamp", "strict_year", "text_year", "word_tokens",
 ]

@@ -95,6 +95,19 @@ def mo_tokens(c: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(c, F.lit("")), r"\s+"), "")
 
 
+def matches_any_token(c: Column, codes: Sequence[str]) -> Column:
+    """True when a whole word-token of ``c`` equals one of ``codes`` (a short list given by the caller).
+
+    Codes are quoted literally in the pattern; for codes made of letters,
+    digits and underscores this equals matching ``word_tokens``. For a code
+    set that comes from data, use ``beatlog.operators.codes.with_code_match``.
+    """
+    if not codes:
+        return F.lit(False)
+    alternatives = "|".join(r"\Q" + code.replace(r"\E", r"\E\\E\Q") + r"\E" for code in codes)
+    return F.coalesce(c.rlike(r"(?<![\p{L}\p{Nd}_])(?:" + alternatives + r")(?![\p{L}\p{Nd}_])"), F.lit(False))
+
+
 def word_tokens(c: Column) -> Column:
     """Runs of letters, digits and underscores in ``c``; NULL text gives none."""
     return F.array_remove(F.split(F.coalesce(c, F.lit("")), r"[^\p{L}\p{Nd}_]+"), "")

@@ -64,10 +64,12 @@ def spread_for_cpu(points: DataFrame) -> DataFrame:
     round-robin shuffle of its narrow projected rows. A stream's micro-batch
     size is unknown when the plan is built, so its rows are always spread.
     """
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    if points.isStreaming or points.rdd.getNumPartitions() < cores:
-        return points.repartition(cores)
-    return points
+    try:
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        coarse = points.isStreaming or points.rdd.getNumPartitions() < cores
+    except Exception:  # sessions without RDD access (Spark Connect) keep their partitioning
+        return points
+    return points.repartition(cores) if coarse else points
 
 
 def _chunks(rows: list, size: int = INLINE_CHUNK) -> list[list]:

@@ -2,6 +2,7 @@
 
 from beatlog.sources.files import (
     read_csv_text,
+    read_text_lines,
     run_folder,
     shared_folder,
     write_csv_single,
@@ -27,6 +28,7 @@ __all__ = [
     "incidents",
     "mo_lines",
     "read_csv_text",
+    "read_text_lines",
     "read_table",
     "run_folder",
     "shared_folder",

@@ -55,14 +55,29 @@ def write_csv_single(df: DataFrame, path: str, mode: str = "errorifexists",
     single.write.mode(mode).options(**_CSV_WRITE).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed comma-separated files; every column is text unless ``schema`` is given."""
-    reader = spark.read.options(**_CSV_READ)
+def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+                  infer: bool = False, sep: str = ",", header: bool = True) -> DataFrame:
+    """Read delimited text files.
+
+    By default the files have a header and every column is text. ``schema``
+    declares the columns instead (required for headerless files such as a
+    space-delimited code list); ``infer=True`` samples the data for types,
+    which costs an extra pass and turns codes like ``0416`` into numbers, so
+    declare ZIP codes and codes as strings.
+    """
+    reader = spark.read.options(**_CSV_READ).option("header", str(header).lower()).option("sep", sep)
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files as one ``value`` row per line, line text unchanged."""
+    return spark.read.text(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table, replacing ``path`` by default."""
     df.write.mode(mode).parquet(path)

@@ -153,3 +153,29 @@ def test_connected_components(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("e", "d"), ("d", "e"), ("f", "f")], "src string, dst string")
     got = dict(tuple(r) for r in connected_components(vertices, edges).collect())
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "f", "g": "g"}
+
+
+def test_regex_token_match_equals_array_match(spark):
+    from beatlog.functions import matches_any_token
+    rows = ["0416", "1822 0416", "0416 0416", "10416", None, "0416-x", "a.b 1822"]
+    assert one_column(spark, rows, "string", lambda c: matches_any_token(c, ["0416"])) == [
+        True, True, True, False, False, True, False]
+    assert one_column(spark, rows, "string", lambda c: matches_any_token(c, [])) == [False] * 7
+    words = one_column(spark, rows, "string", lambda c: F.arrays_overlap(word_tokens(c), F.array(F.lit("1822"))))
+    assert one_column(spark, rows, "string", lambda c: matches_any_token(c, ["1822"])) == [bool(w) for w in words]
+
+
+def test_csv_and_text_readers(spark, scratch_dir):
+    import os
+    from beatlog.sources import read_csv_text, read_text_lines
+    path = os.path.join(scratch_dir, "codes.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("0100 one two three\n0200 x\n")
+    lossy = read_csv_text(spark, path, schema="mo_code int, description string", sep=" ", header=False).collect()
+    assert [tuple(r) for r in lossy] == [(100, "one"), (200, "x")]
+    assert [r[0] for r in read_text_lines(spark, path).collect()] == ["0100 one two three", "0200 x"]
+    headed = os.path.join(scratch_dir, "zips.csv")
+    with open(headed, "w", encoding="utf-8") as f:
+        f.write("zip,size\n0416,2.5\n")
+    assert read_csv_text(spark, headed).collect()[0]["zip"] == "0416"
+    assert read_csv_text(spark, headed, infer=True).collect()[0]["zip"] == 416
