@@ -23,11 +23,14 @@ _CSV_READ = {"header": "true", "multiLine": "true", "escape": '"'}
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a bare local session), a folder under the
-    warehouse is used, and registered as the checkpoint folder of the Spark
-    context so later ``checkpoint()`` calls land in the same place.
+    Without that setting, the Spark context's checkpoint folder is used; with
+    neither (a bare local session), a folder under the warehouse is used and
+    registered as the context's checkpoint folder, so later ``checkpoint()``
+    calls land in the same place.
     """
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_beatlog"
     if spark.sparkContext.getCheckpointDir() is None:

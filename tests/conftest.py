@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the same tables."""
+"""Shared fixtures: one local Spark session for all tests and a scratch folder per test."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("crimes_2010s", "crimes_2020s", "police_stations", "mo_code_lines", "zip_census", "zip_income")
-
-
 def data_dir(name: str) -> str:
     """Folder ``name`` (sf0.001, sf0.01, sf0.1, odd) under ``TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
