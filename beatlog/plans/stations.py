@@ -36,6 +36,10 @@ from beatlog.operators.nearest import (
 from beatlog.plans._sinks import csv_round_trip
 from beatlog.sources import incidents, mo_lines, stations
 
+# Reported distances are rounded to this many decimals of a km (a millimetre);
+# nearest-station choices, ties and bands use the unrounded distances.
+KM_DECIMALS = 6
+
 # Distance bands from the nearest station: (upper bound in km, exclusive; label).
 DISTANCE_BANDS = ((1.0, "<1 km"), (2.0, "1-2 km"), (5.0, "2-5 km"))
 FAR_BAND = ">=5 km"
@@ -59,7 +63,8 @@ def _located_weapon_points(spark: SparkSession, base: str) -> DataFrame:
 def incident_station_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every located weapon incident row paired with every usable station, with the km between."""
     points = _located_weapon_points(spark, base).select("dr_no", "lat", "lon")
-    return site_pairs(points, usable_sites(stations(spark, base))).select("dr_no", "lat", "lon", "division", "km")
+    return (site_pairs(points, usable_sites(stations(spark, base)))
+            .select("dr_no", "lat", "lon", "division", F.round("km", KM_DECIMALS).alias("km")))
 
 
 def station_distance_udf(spark: SparkSession, base: str,
@@ -71,7 +76,13 @@ def station_distance_udf(spark: SparkSession, base: str,
     """
     points = _located_weapon_points(spark, base).select("dr_no", "lat", "lon")
     return (site_pairs(points, usable_sites(stations(spark, base)), distance=distance_udf(rule))
-            .select("dr_no", "lat", "lon", "division", "km"))
+            .select("dr_no", "lat", "lon", "division", F.round("km", KM_DECIMALS).alias("km")))
+
+
+def _nearest_per_report(spark: SparkSession, base: str) -> DataFrame:
+    points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("dr_no", "lat", "lon")
+    nearest = nearest_per_key(with_nearest_site(points, usable_sites(stations(spark, base))), "dr_no")
+    return nearest.select("dr_no", F.col("nearest.key").alias("division"), F.col("nearest.km").alias("km"))
 
 
 def nearest_station_all(spark: SparkSession, base: str) -> DataFrame:
@@ -80,9 +91,7 @@ def nearest_station_all(spark: SparkSession, base: str) -> DataFrame:
     The nearest (row, station) pair over all located rows of the number wins;
     equal distances go to the smaller division.
     """
-    points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("dr_no", "lat", "lon")
-    nearest = nearest_per_key(with_nearest_site(points, usable_sites(stations(spark, base))), "dr_no")
-    return nearest.select("dr_no", F.col("nearest.key").alias("division"), F.col("nearest.km").alias("km"))
+    return _nearest_per_report(spark, base).withColumn("km", F.round("km", KM_DECIMALS))
 
 
 def _weapon_nearest_per_report(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +105,7 @@ def weapon_station_load(spark: SparkSession, base: str) -> DataFrame:
     """Per station: mean km and number of weapon report numbers it is nearest to, busiest first."""
     return (_weapon_nearest_per_report(spark, base)
             .groupBy(F.col("nearest.key").alias("division"))
-            .agg(F.avg("nearest.km").alias("average_crime_distance"),
+            .agg(F.round(F.avg("nearest.km"), KM_DECIMALS).alias("average_crime_distance"),
                  F.count(F.lit(1)).alias("incident_count"))
             .orderBy(F.desc("incident_count"), "division"))
 
@@ -121,12 +130,12 @@ def station_weapon_load_by_year(spark: SparkSession, base: str) -> DataFrame:
                                           "occ_date", "time_occ").alias("pick"))
     best = nearest_per_key(keyed, "dr_no", "pick")
     return (best.groupBy(F.col("pick.division").alias("division"), F.year("pick.occ_date").alias("occ_year"))
-            .agg(F.count(F.lit(1)).alias("incidents"), F.avg("pick.km").alias("mean_km")))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.round(F.avg("pick.km"), KM_DECIMALS).alias("mean_km")))
 
 
 def station_distance_bands(spark: SparkSession, base: str) -> DataFrame:
     """Report numbers per nearest station and distance band (<1, 1-2, 2-5, >=5 km)."""
-    nearest = nearest_station_all(spark, base)
+    nearest = _nearest_per_report(spark, base)
     band = None
     for upper, label in DISTANCE_BANDS:
         band = (F.when(F.col("km") < upper, F.lit(label)) if band is None
@@ -147,7 +156,7 @@ def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
     own_km = F.col("matching.km")
     return (both.groupBy("area")
             .agg(F.count(F.lit(1)).alias("located_reports"),
-                 F.avg(own_km).alias("own_station_km"),
+                 F.round(F.avg(own_km), KM_DECIMALS).alias("own_station_km"),
                  F.count_if(own_km <= F.col("nearest.km")).alias("own_is_nearest")))
 
 
