@@ -27,6 +27,7 @@ from beatlog.plans.clearance import (
     yearly_area_rate_lists,
 )
 from beatlog.plans.extracts import (
+    amended_status_reports,
     crime_exact_dedup,
     crime_union_eras,
     duplicate_reports,

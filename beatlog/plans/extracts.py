@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlog.functions import loose_date, occurred_at
+from beatlog.functions import loose_date, loose_year, occurred_at, solved_flag
 from beatlog.operators.codes import parse_code_lines
 from beatlog.sources import (
     INCIDENT_COLUMNS,
@@ -81,6 +81,29 @@ def duplicate_reports(spark: SparkSession, base: str) -> DataFrame:
                  F.array_sort(F.collect_set("status")).alias("statuses")))
 
 
+def amended_status_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Report numbers delivered in versions with different statuses, per report year and area name.
+
+    A report number is amended when its rows carry more than one distinct
+    status (NULL counts as a value); it flips when its versions include both
+    an open status (IC, CC) and a solved one. The year is the earliest report
+    year (date part of the text) of its rows and the area the smallest area
+    name, so each number is counted once. The per-number step combines
+    map-side, so a number delivered many times costs one row per task.
+    """
+    per_number = (incidents(spark, base)
+                  .groupBy("dr_no")
+                  .agg((F.countDistinct("status") + F.max(F.col("status").isNull().cast("int"))).alias("_statuses"),
+                       F.min(solved_flag(F.col("status"))).alias("_any_open"),
+                       F.max(solved_flag(F.col("status"))).alias("_any_solved"),
+                       F.min(loose_year(F.col("date_rptd"))).alias("year"),
+                       F.min("area_name").alias("area_name"))
+                  .where(F.col("_statuses") > 1))
+    return (per_number.groupBy("year", "area_name")
+            .agg(F.count(F.lit(1)).alias("amended_reports"),
+                 F.count_if((F.col("_any_open") == 0) & (F.col("_any_solved") == 1)).alias("open_and_solved")))
+
+
 def cleaned_incidents(flagged: DataFrame) -> DataFrame:
     """Typed, cleaned rows from ``incidents(era=True)`` rows whose dates can be read."""
     lat, lon = F.col("lat"), F.col("lon")
