@@ -50,9 +50,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
                .checkpoint())
     for _ in range(MAX_ROUNDS):
         after = _small_star(_large_star(current)).checkpoint()
-        changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
+        # Both edge sets are distinct, so they are equal exactly when no edge
+        # is on one side only: one full outer join decides it.
+        differs = (after.withColumn("_a", F.lit(True))
+                   .join(current.withColumn("_c", F.lit(True)), ["u", "v"], "full_outer")
+                   .where(F.col("_a").isNull() | F.col("_c").isNull())
+                   .limit(1).count())
         current = after
-        if changed == 0:
+        if differs == 0:
             break
     labels = current.groupBy("u").agg(F.min("v").alias("_c"))
     return (vertices.select(F.col(vertex))
