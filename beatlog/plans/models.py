@@ -4,7 +4,8 @@ Both are Spark ML pipelines, so fitting and scoring are distributed: the
 indexers make one pass over the training rows, the models aggregate their
 statistics with tree aggregation, and scoring is a per-row projection with
 no shuffle. Training rows from a coarse source are spread over all cores
-first, since every optimiser pass rescans them.
+first and kept cached while fitting, since the indexers and every optimiser
+pass rescan them (a lost block is recomputed from the source scan).
 """
 
 from __future__ import annotations
@@ -73,7 +74,11 @@ def clearance_classifier(spark: SparkSession, base: str) -> DataFrame:
 
     A row counts as solved unless its status is exactly IC or CC.
     """
-    model = clearance_pipeline().fit(spread_for_cpu(_clearance_attributes(_extract(spark, base, 1))))
+    training = spread_for_cpu(_clearance_attributes(_extract(spark, base, 1))).persist()
+    try:
+        model = clearance_pipeline().fit(training)
+    finally:
+        training.unpersist()
     scored = model.transform(_clearance_attributes(_extract(spark, base, 2)))
     return scored.select("dr_no", vector_to_array("probability")[1].alias("p_solved"))
 
