@@ -62,15 +62,16 @@ def unknown_mo_codes(spark: SparkSession, base: str) -> DataFrame:
 def _row_pairs(df: DataFrame, *keep: str) -> DataFrame:
     """Each unordered pair of distinct tokens of each row, once per row (code_a < code_b).
 
-    Pairs are formed inside a row, so the work per row is bounded by the
-    length of its own MO string.
+    The row's sorted distinct tokens are exploded twice with their positions
+    and only position pairs i < j are kept: generated code, no lambdas. The
+    work per row is bounded by the length of its own MO string.
     """
     codes = F.array_sort(F.array_distinct(mo_tokens(F.col("mocodes"))))
-    pairs = F.flatten(F.transform(
-        codes,
-        lambda a, i: F.transform(F.slice(codes, i + 2, F.greatest(F.size(codes) - i - 1, F.lit(0))),
-                                 lambda b: F.struct(a.alias("code_a"), b.alias("code_b")))))
-    return df.select(*keep, F.explode(pairs).alias("_p")).select(*keep, "_p.code_a", "_p.code_b")
+    return (df.select(*keep, codes.alias("_codes"))
+            .select(*keep, "_codes", F.posexplode("_codes").alias("_i", "code_a"))
+            .select(*keep, "_i", "code_a", F.posexplode("_codes").alias("_j", "code_b"))
+            .where(F.col("_i") < F.col("_j"))
+            .select(*keep, "code_a", "code_b"))
 
 
 def mo_code_pairs(spark: SparkSession, base: str) -> DataFrame:
