@@ -75,6 +75,7 @@ from beatlog.plans.stations import (
     hotspot_kmeans,
     incident_station_pairs,
     nearest_station_all,
+    station_catchment_overlap,
     station_distance_bands,
     station_distance_udf,
     station_weapon_load_by_year,

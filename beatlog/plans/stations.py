@@ -20,6 +20,7 @@ from beatlog.functions import (
     haversine_py,
     is_located,
     loose_date,
+    loose_year,
     not_null_island,
     safe_ratio,
     solved_flag,
@@ -160,6 +161,30 @@ def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
                  F.count_if(own_km <= F.col("nearest.km")).alias("own_is_nearest")))
 
 
+def station_catchment_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and report year: its area's located reports, and how many lie nearer another station.
+
+    A station serves the area equal to its ``prec``. A located report of that
+    area lies nearer another station when some station is strictly closer
+    than the own one. Stations without coordinates have no rows. Counting is
+    done with conditional counts in one aggregation (no filter on the search
+    result, which the optimizer would push below the search).
+    """
+    points = (incidents(spark, base).where(is_located(F.col("lat"), F.col("lon")))
+              .select("area", loose_year(F.col("date_rptd")).alias("year"), "lat", "lon"))
+    sites = usable_sites(stations(spark, base), extra=("prec",))
+    both = with_nearest_and_matching_site(points, sites, point_match="area", site_match="prec")
+    own_km = F.col("matching.km")
+    counts = (both.groupBy("area", "year")
+              .agg(F.count_if(own_km.isNotNull()).alias("reports"),
+                   F.count_if(own_km > F.col("nearest.km")).alias("nearer_other"))
+              .where(F.col("reports") > 0))
+    served = sites.select(F.col("prec").alias("area"), "division").where(F.col("area").isNotNull())
+    return (counts.join(served, "area")
+            .select("division", "year", "reports", "nearer_other",
+                    safe_ratio(F.col("nearer_other"), F.col("reports")).alias("nearer_other_share")))
+
+
 def weapon_share_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Per area: reports, reports with a weapon code, their share and their solved share."""
     marked = with_code_match(incidents(spark, base), weapon_codes(mo_lines(spark, base)), out="weapon")
