@@ -110,7 +110,11 @@ def offence_pipeline() -> Pipeline:
 
 def offence_from_mo_codes(spark: SparkSession, base: str) -> DataFrame:
     """Predicted offence code for every 2020s row with MO codes, from a model fitted on the 2010s rows."""
-    model = offence_pipeline().fit(spread_for_cpu(_offence_attributes(_extract(spark, base, 1))))
+    training = spread_for_cpu(_offence_attributes(_extract(spark, base, 1))).persist()
+    try:
+        model = offence_pipeline().fit(training)
+    finally:
+        training.unpersist()
     labels = model.stages[4].labels
     scored = model.transform(_offence_attributes(_extract(spark, base, 2)))
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
