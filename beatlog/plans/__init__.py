@@ -92,6 +92,7 @@ from beatlog.plans.victims import (
     assault_age_bands_udf,
     assault_age_totals,
     assault_victims_by_area_band,
+    victim_age_by_offence,
     victim_age_stats_by_area,
     victim_demographics,
     victims_oldest_first,

@@ -141,3 +141,21 @@ def approx_victim_age_quantiles(spark: SparkSession, base: str, accuracy: int =
                     F.col("_q")[0].cast("int").alias("p25"),
                     F.col("_q")[1].cast("int").alias("p50"),
                     F.col("_q")[2].cast("int").alias("p75")))
+
+
+def victim_age_by_offence(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Per offence code: known (positive) ages, the share of rows without one, and approximate quartiles.
+
+    Quartiles come from ``percentile_approx`` sketches merged across tasks;
+    codes whose rows carry no known age have NULL quartiles.
+    """
+    known = F.when(F.col("vict_age") > 0, F.col("vict_age"))
+    q = F.percentile_approx(known, [0.25, 0.5, 0.75], accuracy)
+    return (incidents(spark, base)
+            .groupBy("crm_cd")
+            .agg(F.count(known).alias("known_ages"), F.count(F.lit(1)).alias("_rows"), q.alias("_q"))
+            .select("crm_cd", "known_ages",
+                    safe_ratio(F.col("_rows") - F.col("known_ages"), F.col("_rows")).alias("unknown_share"),
+                    F.col("_q")[0].cast("int").alias("p25"),
+                    F.col("_q")[1].cast("int").alias("p50"),
+                    F.col("_q")[2].cast("int").alias("p75")))

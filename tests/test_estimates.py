@@ -48,6 +48,31 @@ def test_age_quartiles_within_rank_tolerance(spark, folder):
             assert first - 0.01 * n <= target <= last + 0.01 * n
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_offence_age_quartiles_within_rank_tolerance(spark, folder):
+    base = data_dir(folder)
+    ages, rows_per_code = {}, {}
+    for code, age in duck(base).execute(f"SELECT crm_cd, vict_age FROM {INCIDENTS}").fetchall():
+        rows_per_code[code] = rows_per_code.get(code, 0) + 1
+        if age is not None and age > 0:
+            ages.setdefault(code, []).append(age)
+    rows = plans.victim_age_by_offence(spark, base).collect()
+    assert {r["crm_cd"] for r in rows} == set(rows_per_code)
+    for r in rows:
+        values = sorted(ages.get(r["crm_cd"], []))
+        n = len(values)
+        assert r["known_ages"] == n
+        assert r["unknown_share"] == pytest.approx((rows_per_code[r["crm_cd"]] - n) / rows_per_code[r["crm_cd"]])
+        if n == 0:
+            assert (r["p25"], r["p50"], r["p75"]) == (None, None, None)
+            continue
+        for q, got in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
+            target = math.ceil(q * n)
+            first = values.index(got) + 1
+            last = n - values[::-1].index(got)
+            assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_heavy_hitters_cover_every_frequent_code(spark, folder):
     base = data_dir(folder)
