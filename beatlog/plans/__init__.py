@@ -22,6 +22,7 @@ from beatlog.plans.clearance import (
     clearance_rank_top3,
     clearance_trend,
     offence_counts,
+    premise_weapon_mix,
     status_mix_by_area_year,
     weapon_type_counts,
     yearly_area_rate_lists,

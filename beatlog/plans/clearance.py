@@ -154,6 +154,20 @@ def weapon_type_counts(spark: SparkSession, base: str) -> DataFrame:
             .select("weapon_used_cd", "weapon_desc", "reports", "solved_rate"))
 
 
+def premise_weapon_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per premises type and recorded weapon: reports, solved share, and share of the premises' weapon reports.
+
+    Rows without a recorded weapon are left out. The share window runs over
+    the aggregated (premises, weapon) rows of one premises type, a few dozen
+    weapons at most.
+    """
+    rows = incidents(spark, base).where(F.col("weapon_used_cd").isNotNull())
+    counts = solved_rates(rows, "premis_cd", "premis_desc", "weapon_used_cd", "weapon_desc")
+    premises = Window.partitionBy("premis_cd", "premis_desc")
+    return counts.select("premis_cd", "premis_desc", "weapon_used_cd", "weapon_desc", "reports", "solved_rate",
+                         safe_ratio(F.col("reports"), F.sum("reports").over(premises)).alias("premise_share"))
+
+
 def area_volume_rank_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Areas ranked by report count within each (strictly read) report year, with their share."""
     counts = (incidents(spark, base)
