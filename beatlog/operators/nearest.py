@@ -115,14 +115,17 @@ def inline_search(points: DataFrame, rows: list, lat: str, lon: str, key: str, t
     first = True
     for c, chunk in enumerate(_chunks(rows)):
         names = [f"{prefix}_d{c}_{i}" for i in range(len(chunk))]
-        staged = staged.selectExpr("*", *[
-            f"{distance_sql(_q(lat), _q(lon), sql_literal(r[site_lat], T.DoubleType()), sql_literal(r[site_lon], T.DoubleType()))}"
-            f" AS {_q(n)}" for n, r in zip(names, chunk)])
-        km = names[0] if len(names) == 1 else "least(" + ", ".join(_q(n) for n in names) + ")"
-        km = _q(km) if len(names) == 1 else km
+        distances = []
+        for n, r in zip(names, chunk):
+            site_y = sql_literal(r[site_lat], T.DoubleType())
+            site_x = sql_literal(r[site_lon], T.DoubleType())
+            distances.append(f"{distance_sql(_q(lat), _q(lon), site_y, site_x)} AS {_q(n)}")
+        staged = staged.selectExpr("*", *distances)
+        km = _q(names[0]) if len(names) == 1 else "least(" + ", ".join(_q(n) for n in names) + ")"
 
         def site_struct(r) -> str:
-            fields = [f"'key', {sql_literal(r[key], types[key])}"] + [f"'{e}', {sql_literal(r[e], types[e])}" for e in extra]
+            fields = [f"'key', {sql_literal(r[key], types[key])}"]
+            fields += [f"'{e}', {sql_literal(r[e], types[e])}" for e in extra]
             return "named_struct(" + ", ".join(fields) + ")"
         site = "coalesce(" + ", ".join(f"CASE WHEN {_q(n)} = {km} THEN {site_struct(r)} END"
                                        for n, r in zip(names, chunk)) + ")"

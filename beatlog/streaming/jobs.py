@@ -37,12 +37,19 @@ def _exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def incident_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Most new files read per source in one micro-batch, so a first run over a
+# large backlog proceeds in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def incident_stream(spark: SparkSession, base: str,
+                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Both incident extracts as one stream, with ``era`` 1 (2010s) or 2 (2020s).
 
     Each source is ``<base>/<table>.parquet``, a file or a folder that new
     part files are appended to. Column names are trimmed before the by-name
-    union, as in the batch reader.
+    union, as in the batch reader. ``max_files_per_trigger`` bounds the files
+    one micro-batch takes from each source (None: no bound).
     """
     frames = []
     for era, name in enumerate(INCIDENT_TABLES, start=1):
@@ -154,47 +161,57 @@ def weapon_feed_stream(spark: SparkSession, base: str, stream: DataFrame) -> Dat
 
 def stream_area_year_counts(spark: SparkSession, base: str, checkpoint: str | None = None,
                             out: str | None = None, available_now: bool = True,
-                            source: str | None = None) -> DataFrame:
+                            source: str | None = None,
+                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Running report counts per report year and area, resumable from ``checkpoint``."""
-    return run_running_counts(spark, area_year_count_stream(incident_stream(spark, source or base)),
-                              "stream_area_year_counts", checkpoint, out, available_now)
+    stream = incident_stream(spark, source or base, max_files_per_trigger)
+    return run_running_counts(spark, area_year_count_stream(stream), "stream_area_year_counts",
+                              checkpoint, out, available_now)
 
 
 def stream_clearance_rates(spark: SparkSession, base: str, checkpoint: str | None = None,
                            out: str | None = None, available_now: bool = True,
-                           source: str | None = None) -> DataFrame:
+                           source: str | None = None,
+                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Running solved and total counts per report year and area, resumable from ``checkpoint``."""
-    return run_running_counts(spark, clearance_rate_stream(incident_stream(spark, source or base)),
-                              "stream_clearance_rates", checkpoint, out, available_now)
+    stream = incident_stream(spark, source or base, max_files_per_trigger)
+    return run_running_counts(spark, clearance_rate_stream(stream), "stream_clearance_rates",
+                              checkpoint, out, available_now)
 
 
 def stream_timely_report_counts(spark: SparkSession, base: str, checkpoint: str | None = None,
                                 out: str | None = None, available_now: bool = True,
-                                source: str | None = None) -> DataFrame:
+                                source: str | None = None,
+                                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Running counts per area and occurrence month of rows reported within 30 days."""
-    return run_running_counts(spark, timely_count_stream(incident_stream(spark, source or base)),
-                              "stream_timely_report_counts", checkpoint, out, available_now)
+    stream = incident_stream(spark, source or base, max_files_per_trigger)
+    return run_running_counts(spark, timely_count_stream(stream), "stream_timely_report_counts",
+                              checkpoint, out, available_now)
 
 
 def stream_dedup_reports(spark: SparkSession, base: str, checkpoint: str | None = None,
                          out: str | None = None, available_now: bool = True,
-                         source: str | None = None) -> DataFrame:
+                         source: str | None = None,
+                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Each report number passed on once (its first arriving row), appended to ``out``."""
-    return run_feed(spark, first_report_stream(incident_stream(spark, source or base)),
-                    "stream_dedup_reports", checkpoint, out, available_now)
+    stream = incident_stream(spark, source or base, max_files_per_trigger)
+    return run_feed(spark, first_report_stream(stream), "stream_dedup_reports", checkpoint, out, available_now)
 
 
 def stream_ingest_checkpointed(spark: SparkSession, base: str, checkpoint: str | None = None,
                                out: str | None = None, available_now: bool = True,
-                               source: str | None = None) -> DataFrame:
+                               source: str | None = None,
+                               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Every arriving incident row with its ``era`` appended once to one Parquet table."""
-    return run_feed(spark, incident_stream(spark, source or base), "stream_ingest_checkpointed", checkpoint, out,
-                    available_now)
+    stream = incident_stream(spark, source or base, max_files_per_trigger)
+    return run_feed(spark, stream, "stream_ingest_checkpointed", checkpoint, out, available_now)
 
 
 def stream_weapon_incident_feed(spark: SparkSession, base: str, checkpoint: str | None = None,
                                 out: str | None = None, available_now: bool = True,
-                                source: str | None = None) -> DataFrame:
+                                source: str | None = None,
+                                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Each arriving located weapon incident row with its nearest station, appended once."""
-    return run_feed(spark, weapon_feed_stream(spark, base, incident_stream(spark, source or base)),
-                    "stream_weapon_incident_feed", checkpoint, out, available_now)
+    stream = incident_stream(spark, source or base, max_files_per_trigger)
+    return run_feed(spark, weapon_feed_stream(spark, base, stream), "stream_weapon_incident_feed", checkpoint, out,
+                    available_now)
