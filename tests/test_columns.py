@@ -179,3 +179,41 @@ def test_csv_and_text_readers(spark, scratch_dir):
         f.write("zip,size\n0416,2.5\n")
     assert read_csv_text(spark, headed).collect()[0]["zip"] == "0416"
     assert read_csv_text(spark, headed, infer=True).collect()[0]["zip"] == 416
+
+
+def test_drifted_headers_union_by_trimmed_name(spark):
+    from pyspark.errors import AnalysisException
+
+    from beatlog.sources import union_by_trimmed_name
+    older = spark.createDataFrame([(1, 7)], "dr_no long, `AREA ` int")
+    newer = spark.createDataFrame([(8, 2)], "AREA int, dr_no long")
+    with pytest.raises(AnalysisException):
+        older.unionByName(newer).collect()
+    both = union_by_trimmed_name([older, newer])
+    assert both.columns == ["dr_no", "AREA"]
+    assert sorted(tuple(r) for r in both.collect()) == [(1, 7), (2, 8)]
+
+
+def test_zip_join_keys_and_divisors(spark):
+    from beatlog.plans.income import income_per_person_rows
+    census = spark.createDataFrame([("A", 2.5), ("B", -1.0), ("C", 0.0), ("D", None), ("E", 2.0), (None, 2.0)],
+                                   "zip_code string, average_household_size double")
+    income = spark.createDataFrame([("A", "$50,000"), ("B", "1200"), ("C", "$1"), ("D", "$1"), ("E", " $10 "),
+                                    ("E", "---"), ("F", "$5"), (None, "$5")],
+                                   "zip_code string, estimated_median_income string")
+    got = sorted((tuple(r) for r in income_per_person_rows(census, income).collect()),
+                 key=lambda r: (r[0], r[1] is not None, r[1] or 0.0))
+    assert got == [("A", 20000.0), ("B", -1200.0), ("E", None), ("E", 5.0)]
+
+
+def test_shared_ranks_and_distinct_positions(spark):
+    from pyspark.sql import Window
+
+    from beatlog.plans.clearance import _rank_in_year
+    rates = spark.createDataFrame([(2020, "b", 0.5), (2020, "a", 0.5), (2020, "c", 0.2)],
+                                  "year int, area_name string, solved_rate double")
+    ranks = {r["area_name"]: r["rank"] for r in _rank_in_year(rates, "year").collect()}
+    assert ranks == {"a": 1, "b": 1, "c": 3}
+    ordered = Window.partitionBy("year").orderBy(F.desc("solved_rate"), F.asc("area_name"))
+    positions = {r["area_name"]: r["p"] for r in rates.withColumn("p", F.row_number().over(ordered)).collect()}
+    assert positions == {"a": 1, "b": 2, "c": 3}
