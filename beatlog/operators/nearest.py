@@ -2,10 +2,11 @@
 
 Sites (police stations) form a small dimension. After the site count has been
 checked, a site table of at most ``MAX_INLINE_SITES`` rows is written into the
-plan as constants: one distance expression per site and a ``least`` over
-``(km, key)`` structs. Spark compiles that into the scan's whole-stage code,
-so each point finds its nearest site in one projection: no join, no shuffle,
-no per-element interpretation.
+plan as constants: one distance column per site, in projections of
+``INLINE_CHUNK`` sites, each folded into a running best with ``least`` over
+doubles (the first site in key order wins ties). Spark compiles these into the
+scan's whole-stage code, so each point finds its nearest site without a join,
+a shuffle or per-element interpretation.
 
 Larger site tables are never inlined. They are split into hash buckets of at
 most ``max_sites_per_pass`` sites, each shipped once as a scalar-subquery
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from beatlog.functions.geo import haversine_km, haversine_sql
