@@ -7,10 +7,11 @@ broadcasts it at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlog.functions import parse_money, safe_ratio
+from beatlog.operators.ranking import equal_count_group, with_global_position
 from beatlog.plans._sinks import csv_round_trip, tuple_text
 from beatlog.sources import read_csv_text, run_folder, zip_census, zip_income
 from beatlog.sources.files import write_csv_single
@@ -63,14 +64,15 @@ def income_per_person_sorted(spark: SparkSession, base: str, out: str | None = N
 def income_quintiles(spark: SparkSession, base: str, groups: int = 5) -> DataFrame:
     """ZIP-level income per person cut into ``groups`` equal-count groups, lowest first.
 
-    Group sizes differ by at most one, larger groups first (``ntile``). The
-    window holds one row per (census, income) ZIP pair, bounded by the number
-    of ZIP codes rather than by the incident volume.
+    Group sizes differ by at most one, larger groups first (as ``ntile``).
+    Positions come from a range-partitioned global order, so no single task
+    has to hold every value.
     """
     values = (income_per_person_rows(zip_census(spark, base), zip_income(spark, base))
               .where(F.col("income_per_person").isNotNull()))
-    ordered = Window.orderBy("income_per_person")
-    return (values.withColumn("quintile", F.ntile(groups).over(ordered).cast("int"))
+    placed = with_global_position(values, ["income_per_person"])
+    total = placed.agg(F.count(F.lit(1))).scalar()
+    return (placed.withColumn("quintile", equal_count_group("position", total, groups))
             .groupBy("quintile")
             .agg(F.count(F.lit(1)).alias("zips"),
                  F.min("income_per_person").alias("min_value"),

@@ -113,15 +113,16 @@ def approx_mo_heavy_hitters(spark: SparkSession, base: str, min_share: float = 0
     The shares are exact and come from one scan: every row contributes its
     distinct codes plus one NULL marker, so the NULL group counts all rows.
     Each task combines its counts before the shuffle, which then carries one
-    row per (task, code); the share window runs over the per-code counts only.
+    row per (task, code).
     """
     codes = F.array_distinct(mo_tokens(F.col("mocodes")))
     marked = F.concat(codes, F.array(F.lit(None).cast("string")))
     counts = (incidents(spark, base)
               .select(F.explode(marked).alias("code"))
               .groupBy("code").agg(F.count(F.lit(1)).alias("n")))
-    # One row per distinct code: a small window.
-    total = F.max(F.when(F.col("code").isNull(), F.col("n"))).over(Window.partitionBy())
+    # All rows = the NULL marker's count, read back as a scalar subquery over
+    # the per-code counts (their shuffle is reused).
+    total = counts.where(F.col("code").isNull()).agg(F.max("n")).scalar()
     return (counts.withColumn("share", F.col("n") / total)
             .where(F.col("code").isNotNull() & (F.col("share") >= min_share))
             .select("code", "share"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlog.functions import (
@@ -107,9 +107,10 @@ def victim_age_stats_by_area(spark: SparkSession, base: str) -> DataFrame:
 def victim_demographics(spark: SparkSession, base: str) -> DataFrame:
     """Reports per (victim sex, victim descent), with each pair's share of all rows."""
     counts = incidents(spark, base).groupBy("vict_sex", "vict_descent").agg(F.count(F.lit(1)).alias("reports"))
-    # The window spans the aggregated pairs only: a few hundred rows at any scale.
-    total = Window.partitionBy()
-    return counts.withColumn("share", safe_ratio(F.col("reports"), F.sum("reports").over(total)))
+    # The total is a scalar subquery over the per-pair counts; adaptive
+    # execution reuses the counts' shuffle for it.
+    total = counts.agg(F.sum("reports")).scalar()
+    return counts.withColumn("share", safe_ratio(F.col("reports"), total))
 
 
 def victims_oldest_first(spark: SparkSession, base: str) -> DataFrame:

@@ -217,3 +217,20 @@ def test_shared_ranks_and_distinct_positions(spark):
     ordered = Window.partitionBy("year").orderBy(F.desc("solved_rate"), F.asc("area_name"))
     positions = {r["area_name"]: r["p"] for r in rates.withColumn("p", F.row_number().over(ordered)).collect()}
     assert positions == {"a": 1, "b": 2, "c": 3}
+
+
+def test_global_position_and_equal_count_groups(spark):
+    from beatlog.operators.ranking import equal_count_group, with_global_position
+    values = spark.createDataFrame([(float(v % 37), i) for i, v in enumerate(range(0, 1000, 7))], "x double, i int")
+    placed = with_global_position(values, ["x"]).collect()
+    positions = sorted(r["position"] for r in placed)
+    assert positions == list(range(1, len(placed) + 1))
+    ordered = sorted(placed, key=lambda r: r["position"])
+    assert [r["x"] for r in ordered] == sorted(r["x"] for r in placed)
+    for n in (3, 5, 12, 143):
+        df = spark.createDataFrame([(p,) for p in range(1, n + 1)], "position long")
+        got = [r[0] for r in df.select(equal_count_group("position", n, 5)).collect()]
+        q, r = divmod(n, 5)
+        sizes = [q + 1] * r + [q] * (5 - r)
+        expected = [g + 1 for g, size in enumerate(sizes) for _ in range(size)]
+        assert got == expected
