@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,17 @@ def ingest_catalog(spark: SparkSession, base: str, out: str | None = None) -> Da
     rerun yields the same tables. The report counts the written tables.
     """
     target = out or run_folder(spark, "ingest_catalog")
-    reports = []
-    for name in CATALOG:
-        path = f"{target.rstrip('/')}/{name}"
-        write_parquet(_catalog_table(spark, base, name), path)
-        reports.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
-                       .select(F.lit(name).alias("source"), "rows_written"))
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in CATALOG}
+
+    def convert(name: str) -> None:
+        write_parquet(_catalog_table(spark, base, name), paths[name])
+
+    # The six writes are independent Spark jobs; submitting them together lets
+    # the small lookup tables run alongside the large extracts.
+    with ThreadPoolExecutor(max_workers=len(CATALOG)) as pool:
+        list(pool.map(convert, CATALOG))
+    reports = [spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows_written"))
+               .select(F.lit(name).alias("source"), "rows_written") for name in CATALOG]
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
