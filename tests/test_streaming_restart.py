@@ -65,3 +65,15 @@ def test_dedup_stream_passes_each_number_once(spark, scratch_dir):
         "SELECT dr_no, area, crm_cd, status FROM crimes_2010s UNION ALL "
         "SELECT dr_no, area, crm_cd, status FROM crimes_2020s").fetchall())
     assert all(tuple(r) in versions for r in result)
+
+
+@pytest.mark.parametrize("name", ["stream_clearance_rates", "stream_ingest_checkpointed"])
+def test_backlog_in_small_batches(spark, scratch_dir, name):
+    base = data_dir("odd")
+    source = os.path.join(scratch_dir, "source")
+    for part in range(3):
+        _drop(source, base, part, parts=3)
+    job = getattr(streaming, name)
+    result = job(spark, base, checkpoint=os.path.join(scratch_dir, "checkpoint"), out=os.path.join(scratch_dir, "out"),
+                 source=source, max_files_per_trigger=1)
+    assert_same_rows(result.collect(), duck(base).execute(streaming.job_sql(name)).fetchall())
