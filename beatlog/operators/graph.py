@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Safety stop; the method converges far sooner (O(log^2 n) rounds).
-MAX_ROUNDS = 200
+from beatlog.sources.files import checkpointed
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,13 +42,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     loops. A vertex without edges is its own component. Vertex values must be
     orderable (strings compare in binary order).
     """
-    current = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-               .where(F.col("u") != F.col("v"))
-               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-               .distinct()
-               .checkpoint())
-    for _ in range(MAX_ROUNDS):
-        after = _small_star(_large_star(current)).checkpoint()
+    current = checkpointed(
+        edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+        .where(F.col("u") != F.col("v"))
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct())
+    while True:
+        after = checkpointed(_small_star(_large_star(current)))
         # Both edge sets are distinct, so they are equal exactly when no edge
         # is on one side only: one full outer join decides it.
         differs = (after.withColumn("_a", F.lit(True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from beatlog.sources.files import read_csv_text, run_folder, shared_folder, write_csv_single, write_tuples
+from beatlog.sources.files import checkpointed, read_csv_text, run_folder, write_csv_single, write_tuples
 
 
 def csv_round_trip(spark: SparkSession, result: DataFrame, name: str, out: str | None,
@@ -28,7 +28,6 @@ def tuple_text(spark: SparkSession, result: DataFrame, name: str, out: str | Non
     the loss of an executor.
     """
     path = out or run_folder(spark, name)
-    shared_folder(spark)  # registers the shared checkpoint folder if the session has none
-    stored = result.checkpoint(eager=True)
-    write_tuples(stored, path)
-    return stored
+    kept = checkpointed(result)
+    write_tuples(kept, path)
+    return kept

@@ -7,6 +7,7 @@ same files; nothing is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,21 +21,23 @@ _CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
 _CSV_READ = {"header": "true", "multiLine": "true", "escape": '"'}
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession, folder: str | None = None) -> str:
+    """The folder that the Spark driver and all executors share; also used for checkpoints from then on.
 
-    Without that setting, the Spark context's checkpoint folder is used; with
-    neither (a bare local session), a folder under the warehouse is used and
-    registered as the context's checkpoint folder, so later ``checkpoint()``
-    calls land in the same place.
+    It is ``folder`` if given, else the setting ``spark.checkpoint.dir``, else
+    the context's checkpoint folder. In local mode, where one process does all
+    the work, a folder under the warehouse serves when none of them is set; on
+    a cluster that is an error, because executors would not see each other's
+    files.
     """
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = folder or spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_beatlog"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder.rstrip("/") + "/rdd")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder.rstrip("/") + "/rdd")
     return folder.rstrip("/")
 
 
@@ -43,6 +46,23 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/beatlog-runs/{name}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that a lost executor loses nothing."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder, and read back.
+
+    Smaller on disk than a checkpoint, and later reads load only the columns
+    that they use. The table stays until the shared folder is cleared.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_single(df: DataFrame, path: str, mode: str = "errorifexists",
                      order: list[Column] | None = None) -> None:
     """Write ``df`` as one CSV file with a header.
