@@ -44,7 +44,7 @@ def directory(keys: DataFrame, bucket_keys: int) -> DataFrame:
 
 
 def find_exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      bucket_keys: int = 1 << 18) -> DataFrame:
+                      bucket_keys: int = 1 << 16) -> DataFrame:
     """One row per document: which document of the same text stays.
 
     Columns: ``doc_id``, ``keep_id`` (the largest id of that text),
