@@ -1,7 +1,7 @@
 """Words and word shingles of many texts at once, as 64-bit hashes in numpy arrays.
 
-A word is a run of UTF-8 bytes other than the space and the bytes 0x09 to 0x0D;
-the letters A to Z count as a to z.
+A word is a run of UTF-8 bytes other than the space and the bytes 0x09 to 0x0D,
+or, on request, other than all ASCII signs too; the letters A to Z count as a to z.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BREAKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_SIGNS = _BREAKS | np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 # One random 64-bit number for each byte value, the same for both cases of a letter.
@@ -45,11 +46,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of ``texts`` in order, and the number of words in each text."""
+def hash_words(texts: pa.Array, signs_break: bool = False, stem: int = 0) -> tuple[np.ndarray, ...]:
+    """The hashes of all words of ``texts`` in order, and the number of words in each text.
+
+    With ``signs_break``, ASCII signs end words as white space does. With
+    ``stem``, the hashes of each word's first ``stem`` bytes come last.
+    """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_BREAKS[data]
+    inside[:-1] = ~(_SIGNS if signs_break else _BREAKS)[data]
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -58,6 +63,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[heads[1:] - 1] = inside[heads[1:] - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     hashes = np.empty(len(starts), dtype=np.uint64)
+    stems = np.empty(len(starts) if stem else 0, dtype=np.uint64)
     a = 0
     while a < len(starts):
         b = max(a + 1, int(np.searchsorted(ends, starts[a] + _BLOCK - 1, side="right")))
@@ -67,8 +73,12 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_VALUES[data[low:low + n]] * up[:n], out=sums[1:])
         hashes[a:b] = (sums[ends[a:b] - low] - sums[starts[a:b] - low]) * down[starts[a:b] - low]
+        if stem:
+            cut = np.minimum(ends[a:b], starts[a:b] + stem)
+            stems[a:b] = (sums[cut - low] - sums[starts[a:b] - low]) * down[starts[a:b] - low]
         a = b
-    return mixed(hashes), np.diff(np.searchsorted(starts, offsets))
+    counts = np.diff(np.searchsorted(starts, offsets))
+    return (mixed(hashes), counts, mixed(stems)) if stem else (mixed(hashes), counts)
 
 
 def shingles(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
