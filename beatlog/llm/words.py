@@ -6,6 +6,8 @@ or, on request, other than all ASCII signs too; the letters A to Z count as a to
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,8 +16,9 @@ _BREAKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _SIGNS = _BREAKS | np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-# One random 64-bit number for each byte value, the same for both cases of a letter.
-_VALUES = np.random.default_rng(20).integers(1, 2 ** 64, 256, dtype=np.uint64)[_LOWER]
+# One random 64-bit number for each byte value, and the same with one for both cases of a letter.
+_BYTES = np.random.default_rng(20).integers(1, 2 ** 64, 256, dtype=np.uint64)
+_VALUES = _BYTES[_LOWER]
 _BASE = 0x5851F42D4C957F2D
 _BLOCK = 1 << 20
 
@@ -98,3 +101,31 @@ def shingles(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarr
         word = padded[firsts + i]
         out = out * np.uint64(_BASE) + (np.where(short & (firsts + i >= left), np.uint64(0), word) if short.any() else word)
     return mixed(out), runs
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` bytes of ``data``, which has at most twice 2 ** 20 bytes; case counts."""
+    n = len(data)
+    up, down = (_UP, _DOWN) if n <= _BLOCK else (_powers(_BASE, n), _powers(pow(_BASE, -1, 2 ** 64), n))
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[data] * up[:n], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * down[:n - size + 1])
+
+
+def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by their column ``part``, regrouped so that no part is spread over two tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        other = np.flatnonzero(part != part[-1:])
+        whole = int(other[-1]) + 1 if len(other) else 0  # the last part may go on in the next batch
+        if held and part[:1] != held[-1].column("part")[-1].as_py():
+            yield pa.Table.from_batches(held)
+            held = []
+        if whole:
+            yield pa.Table.from_batches([*held, batch.slice(0, whole)])
+            held = []
+        if whole < batch.num_rows:
+            held.append(batch.slice(whole))
+    if held:
+        yield pa.Table.from_batches(held)
