@@ -198,23 +198,29 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 3_000, l
     return model
 
 
-def score_toxicity(documents: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(documents: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text",
+                   keep_columns: bool = False) -> DataFrame:
     """``doc_id, score`` for each row of ``documents``: from 0 to 1, toxic from 0.5.
 
-    Whole texts are scored. Null and empty texts get the score of a text without
-    words. Repeated rows are repeated; other columns are ignored.
+    With ``keep_columns``, all columns and then ``score``, which replaces one of
+    that name. Whole texts are scored. Null and empty texts get the score of a
+    text without words. Repeated rows are repeated.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.drop("score") if keep_columns else documents.select(F.col(id_col).alias("doc_id"), text_col)
+    text_at = rows.columns.index(text_col)
+    kept = range(len(rows.columns)) if keep_columns else [0]
+    schema = rows.select(*[rows[i] for i in kept]).withColumn("score", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 50):
-                rows = batch.slice(start, 50)
+                part = batch.slice(start, 50)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(shared.value.scores(encode(rows.column(1))))], ["doc_id", "score"])
+                    [*[part.column(i) for i in kept], pa.array(shared.value.scores(encode(part.column(text_at))))],
+                    schema.names)
 
-    return (documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(score, "doc_id long, score double"))
+    return rows.mapInArrow(score, schema)
 
 
 def in_fold(doc_id: Column, fold: int) -> Column:
