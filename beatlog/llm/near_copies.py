@@ -7,11 +7,12 @@ equal min-hashes; most pairs are skipped there. Pairs above the match threshold
 are then confirmed on their full sets, and links join documents into groups.
 
 Posting lists of often-copied documents are never expanded into all pairs. A
-document first proposes only its best match in each list. Later passes compare
-documents of different groups only, and let them propose more, until nothing
-was left out or more proposals bring no new link. Lists beyond a fixed size are
-dealt into parts, in another way for each list and pass, so work stays in
-proportion to the number of documents.
+document first proposes only its best match in each list; that joins most of a
+group. Then documents of one list that are still in different groups are
+compared in full, inside one task, and only the links that join groups leave
+it. Lists beyond a fixed size are dealt into parts, in another way for each list
+and pass, so work stays in proportion to the number of documents; passes go on
+until lists that were dealt bring no new link.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlog.llm.words import hash_words, mixed, shingles
+from beatlog.llm.words import hash_words, mixed, shingles, whole_parts
 from beatlog.operators.graph import connected_components
 from beatlog.sources.files import checkpointed, stored
 from beatlog.sources.tables import read_table
@@ -33,9 +34,8 @@ from beatlog.sources.tables import read_table
 # probability 0.51, so all coordinates miss them once in a million times.
 COORDINATES, ROWS = 20, 3
 _SEEDS = np.random.default_rng(4).integers(0, 2 ** 63, COORDINATES * ROWS, dtype=np.uint64) | np.uint64(1)
-# Documents of one posting list that are compared with each other at once.
-LIST_PART = 2_048
-FIRST_PROPOSALS, LAST_PROPOSALS = 1, 16
+# Documents of one posting list that are compared with each other at once, and shingles that they may have together.
+PART_DOCUMENTS, PART_SHINGLES = 2_048, 1 << 22
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -75,52 +75,83 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in range(ROWS):
             post = mixed(post * np.uint64(0x100000001B3) + lows[:, :, r])
         ids = np.repeat(batch.column(0).to_numpy(), COORDINATES)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(post.reshape(-1).view(np.int64))], ["id", "post"])
+        sizes = np.repeat(batch.column(2).to_numpy(), COORDINATES)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(post.reshape(-1).view(np.int64)), pa.array(sizes)],
+                                         ["id", "post", "n_shingles"])
+
+
+def _matches(rows: pa.Table, needed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of two documents and their equal min-hashes, for pairs of one part that are in different groups."""
+    part, group = rows["part"].to_numpy(), rows["component"].to_numpy()
+    lows = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint32).reshape(-1, len(_SEEDS))
+    found = [(np.zeros(0, np.int64),) * 3]
+    at, lag = np.arange(len(part)), 0
+    while len(at):
+        lag += 1
+        at = at[at + lag < len(part)]
+        at = at[part[at] == part[at + lag]]
+        apart = at[group[at] != group[at + lag]]
+        equal = (lows[apart] == lows[apart + lag]).sum(axis=1)
+        good = equal >= needed
+        found.append((apart[good], apart[good] + lag, equal[good]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _best_matches(needed: int):
+    """``a, b`` for each document and the one that agrees with it most in its part."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_parts(batches):
+            a, b, equal = _matches(rows, needed)
+            one, other, ids = np.concatenate([a, b]), np.concatenate([b, a]), rows["id"].to_numpy()
+            order = np.lexsort((ids[other], -np.concatenate([equal, equal]), one))
+            first = order[np.unique(one[order], return_index=True)[1]]
+            pairs = np.sort(np.stack([ids[one[first]], ids[other[first]]]), axis=0)
+            pairs = np.unique(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-def _proposals(matches_needed: int, most: int):
-    """``a, b, cut`` for the best ``most`` matches of each document in its list part; rows arrive sorted by part.
+    return run
 
-    ``cut`` says that a document had more matches than it may propose.
-    """
 
-    def propose(ids: np.ndarray, part: np.ndarray, group: np.ndarray, lows: np.ndarray) -> pa.RecordBatch:
-        left, right, equal = [], [], []
-        at, lag = np.arange(len(ids)), 0
-        while len(at):
-            lag += 1
-            at = at[at + lag < len(ids)]
-            at = at[part[at] == part[at + lag]]
-            open_ = at[group[at] != group[at + lag]]
-            n = (lows[open_] == lows[open_ + lag]).sum(axis=1)
-            good = n >= matches_needed
-            left.append(open_[good])
-            right.append(open_[good] + lag)
-            equal.append(n[good])
-        a, b, n = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right, equal))
-        one, other, both = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([n, n])
-        order = np.lexsort((ids[other], -both, one))
-        one, other = one[order], other[order]
-        place = np.arange(len(one)) - np.searchsorted(one, one)
-        cut = bool((place >= most).any())
-        one, other = ids[one[place < most]], ids[other[place < most]]
-        pairs = np.unique(np.stack([np.minimum(one, other), np.maximum(one, other)]), axis=1)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(pairs[0]), pa.array(pairs[1]), pa.array(np.full(pairs.shape[1], cut))], ["a", "b", "cut"])
+def _undecided(needed: int):
+    """``id, part, component`` of the documents that may have a link to another group within their part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] | None = None
-        for batch in batches:
-            new = [batch.column(i).to_numpy() for i in range(3)]
-            new.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint32).reshape(-1, len(_SEEDS)))
-            held = [np.concatenate(x) for x in zip(held, new)] if held else new
-            other = np.flatnonzero(held[1] != held[1][-1:])
-            whole = int(other[-1]) + 1 if len(other) else 0  # the last part may go on in the next batch
-            if whole:
-                yield propose(*[x[:whole] for x in held])
-                held = [x[whole:] for x in held]
-        if held:
-            yield propose(*held)
+        for rows in whole_parts(batches):
+            a, b, _ = _matches(rows, needed)
+            kept = rows.select(["id", "part", "component"]).take(pa.array(np.unique(np.concatenate([a, b]))))
+            yield from kept.to_batches()
+
+    return run
+
+
+def _joining_links(percent: int):
+    """``a, b``: links on full sets, as many as it takes to join the groups of a part that have any."""
+
+    def joined(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        sizes = np.array([len(s) for s in sets])
+        shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        mine = np.zeros(shingle.max() + 1, dtype=np.int64)
+        groups = groups.copy()
+        for i in range(len(ids)):
+            own = shingle[starts[i]:starts[i] + sizes[i]]
+            mine[own] = 1
+            shared = np.add.reduceat(mine[shingle], starts)
+            mine[own] = 0
+            for j in np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (groups != groups[i])):
+                if groups[j] != groups[i]:
+                    yield int(ids[i]), int(ids[j])
+                    groups[groups == groups[j]] = groups[i]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_parts(batches):
+            ids, part, groups = (rows[c].to_numpy() for c in ("id", "part", "component"))
+            sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+            cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+            links = [x for i, j in zip(cuts, cuts[1:]) for x in joined(ids[i:j], groups[i:j], sets[i:j])]
+            a, b = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return run
 
@@ -159,10 +190,11 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     # Documents with equal sets are one from here on: the one with the smallest id.
     leads = filled.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     lead_sketches = filled.join(leads.select("id"), F.col("doc_id") == F.col("id"), "left_semi").select(
-        F.col("doc_id").alias("id"), "signature").dropDuplicates(["id"])
-    posts = lead_sketches.mapInArrow(_postings, "id long, post long")
-    lists = posts.groupBy("post").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = stored(posts.join(lists, "post"), "posting-lists")
+        F.col("doc_id").alias("id"), "signature", "n_shingles").dropDuplicates(["id"])
+    posts = lead_sketches.mapInArrow(_postings, "id long, post long, n_shingles long")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_DOCUMENTS, F.sum("n_shingles") / PART_SHINGLES))
+    lists = posts.groupBy("post").agg(F.count(F.lit(1)).alias("members"), parts.alias("parts")).where("members > 1")
+    met = stored(posts.drop("n_shingles").join(lists.drop("members"), "post"), "posting-lists")
     candidates = met.select("id").distinct()
     full_sets = stored(
         texts.join(candidates, F.col("doc_id") == F.col("id"), "left_semi")
@@ -172,31 +204,35 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
                     "id long, shingles binary").dropDuplicates(["id"]), "shingle-sets")
     signatures = stored(lead_sketches.join(candidates, "id", "left_semi"), "signatures")
 
-    groups = signatures.select("id", F.col("id").alias("component"))
-    links = None
-    proposals = FIRST_PROPOSALS
     # Five standard deviations below the matches expected at the threshold.
     share, n = percent / 100, len(_SEEDS)
     needed = max(1, int(n * share - 5 * (n * share * (1 - share)) ** 0.5))
+
+    def by_part(groups: DataFrame, turn: int) -> DataFrame:
+        dealt = F.pmod(F.xxhash64("id", "post", F.lit(turn)), "parts")
+        rows = met.join(groups, "id").select("id", F.xxhash64("post", dealt).alias("part"), "component", "signature")
+        return rows.repartition("part").sortWithinPartitions("part")
+
+    pairs = (by_part(signatures.withColumn("component", F.col("id")), 0)
+             .mapInArrow(_best_matches(needed), "a long, b long").distinct())
+    links = checkpointed(
+        pairs.join(full_sets.toDF("a", "x"), "a").join(full_sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+        .mapInArrow(_confirm(percent), "a long, b long"))
+    dealt_lists = bool(met.where("parts > 1").take(1))
+    turn = 0
     while True:
-        dealt = F.pmod(F.xxhash64("id", "post", F.lit(proposals)), F.ceil(F.col("members") / LIST_PART))
-        rows = (met.join(signatures, "id").join(groups, "id")
-                .select("id", F.xxhash64("post", dealt).alias("part"), "component", "signature"))
-        pairs = stored(rows.repartition("part").sortWithinPartitions("part")
-                       .mapInArrow(_proposals(needed, proposals), "a long, b long, cut boolean")
-                       .groupBy("a", "b").agg(F.max("cut").alias("cut")), "proposals")
-        found = checkpointed(
-            pairs.join(full_sets.toDF("a", "x"), "a").join(full_sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-            .mapInArrow(_confirm(percent), "a long, b long"))
-        links = found if links is None else links.union(found)
-        any_cut = bool(pairs.where("cut").take(1))
-        if found.take(1):
-            groups = checkpointed(connected_components(signatures.select("id"), links, "id", "a", "b"))
-        elif proposals >= LAST_PROPOSALS:
+        turn += 1
+        groups = checkpointed(connected_components(signatures.select("id"), links, "id", "a", "b"))
+        undecided = by_part(signatures.join(groups, "id"), turn).mapInArrow(
+            _undecided(needed), "id long, part long, component long")
+        found = checkpointed(undecided.join(full_sets, "id").repartition("part").sortWithinPartitions("part")
+                             .mapInArrow(_joining_links(percent), "a long, b long"))
+        if not found.take(1):
             break
-        if not any_cut:
+        links = links.union(found)
+        if not dealt_lists:
+            groups = connected_components(signatures.select("id"), links, "id", "a", "b")
             break
-        proposals *= 4
     of_sets = leads.join(groups, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return (sketches.join(of_sets, "set_id", "left")
