@@ -123,7 +123,9 @@ class PieceCoder(WordIds):
         return b"".join(map(self.values.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
-_coder = lru_cache(maxsize=2)(PieceCoder)
+@lru_cache(maxsize=2)
+def _coder(model_file: str) -> PieceCoder:
+    return PieceCoder(model_file)
 
 
 def encode_pieces(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
