@@ -23,13 +23,13 @@ MAX_CODES_PER_TASK = 100_000
 def parse_code_lines(lines: DataFrame, value: str = "value", lower: bool = True) -> DataFrame:
     """Split dictionary lines at the first space into ``(code, description)``.
 
-    code is trimmed; lines whose code is empty (blank lines, lines starting
+    code loses all surrounding white space, tabs too; lines whose code is empty (blank lines, lines starting
     with a space) are dropped. description is the rest of the line, lower-cased
     when ``lower`` (Unicode-aware), and NULL when the line has no space.
     Repeated codes are kept.
     """
     parts = F.split(F.col(value), " ", 2)
-    code = F.trim(F.get(parts, 0))
+    code = F.btrim(F.get(parts, 0), F.lit(" \t\n\r\f\v"))
     rest = F.get(parts, 1)
     return (lines.select(code.alias("code"), (F.lower(rest) if lower else rest).alias("description"))
             .where(F.col("code") != ""))

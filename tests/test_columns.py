@@ -234,3 +234,8 @@ def test_global_position_and_equal_count_groups(spark):
         sizes = [q + 1] * r + [q] * (5 - r)
         expected = [g + 1 for g, size in enumerate(sizes) for _ in range(size)]
         assert got == expected
+
+
+def test_codes_lose_tabs_and_lines_of_tabs_go(spark):
+    lines = spark.createDataFrame([("\t0100 Gun",), ("\t",), ("0200\t",)], "value string")
+    assert [r.code for r in parse_code_lines(lines).collect()] == ["0100", "0200"]
