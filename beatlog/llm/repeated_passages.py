@@ -10,23 +10,33 @@ Burrows-Wheeler transform and its repeated application) beside it. All intervals
 are then extended backwards together, one byte at a time: a longer string to the
 left needs a shorter common prefix to the right. A suffix whose interval still
 has another member at the minimum length starts a repeated string.
+
+An anchor in a line that many texts have would bring all of them into one task.
+Around such crowded anchors, digests of strings are grouped instead: first what
+the strings of a block of neighbouring starts have in common, then, where that
+occurs again, each string of the block.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from beatlog.llm.words import gram_hashes, text_bytes, whole_parts
 from beatlog.sources.files import stored
 from beatlog.sources.tables import read_table
 
 ANCHOR = 32
+CROWD = 20_000  # an anchor with more places than this is crowded
+BLOCKS = 8  # blocks of starts around a crowded anchor
 _BLOCK = 1 << 20
 
 
@@ -77,6 +87,7 @@ def _surroundings(length: int):
             for row in range(batch.num_rows):
                 text = batch.column("text")[row].as_py().encode()
                 spots = batch.column("spots")[row].values
+                spots = spots.filter(pc.invert(spots.field("crowded")))
                 at = spots.field("at").to_pylist()
                 many = len(at)
                 yield pa.RecordBatch.from_arrays(
@@ -131,6 +142,83 @@ def _extend(length: int):
     return run
 
 
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*some), schema.types)], schema=schema)
+
+
+def _block_width(length: int) -> int:
+    return -(-(length - ANCHOR + 1) // BLOCKS)
+
+
+def _blocks(length: int):
+    """The blocks of starts before each crowded anchor, by their first start ``low``.
+
+    ``core`` is the digest of the bytes that all strings of the block have in
+    common, and ``whole`` that of all their bytes, null if not all of them fit.
+    """
+    width = _block_width(length)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                key, text = batch.column("key")[row].as_py(), batch.column("text")[row].as_py().encode()
+                spots = batch.column("spots")[row].values
+                at = spots.field("at").filter(spots.field("crowded")).to_pylist()
+                for low in {i - width * n + 1 for i in at for n in range(1, BLOCKS + 1)}:
+                    high = low + width - 1
+                    if high >= 0 and low + length <= len(text):
+                        fits = low >= 0 and high + length <= len(text)
+                        yield (key, len(text), low, xxh3_128_digest(text[high:low + length]),
+                               xxh3_128_digest(text[low:high + length]) if fits else None)
+
+    schema = pa.schema([("key", pa.int64()), ("n_bytes", pa.int64()), ("low", pa.int64()),
+                        ("core", pa.binary()), ("whole", pa.binary())])
+    return lambda batches: _in_batches(rows(batches), schema)
+
+
+def _strings(length: int):
+    """The digest of each string of ``length`` bytes that starts in one of the blocks ``lows`` of a text."""
+    width = _block_width(length)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                key, text = batch.column("key")[row].as_py(), batch.column("text")[row].as_py().encode()
+                for start in {i for low in batch.column("lows")[row].as_py() for i in range(low, low + width)}:
+                    if 0 <= start <= len(text) - length:
+                        yield key, len(text), start, xxh3_128_digest(text[start:start + length])
+
+    schema = pa.schema([("key", pa.int64()), ("n_bytes", pa.int64()), ("start", pa.int64()), ("string", pa.binary())])
+    return lambda batches: _in_batches(rows(batches), schema)
+
+
+def _again(rows: DataFrame, by: str, start: str) -> DataFrame:
+    """The values of ``by`` that stand in more than one place, with the number of places and the smallest hash of one."""
+    place = F.xxhash64("key", "n_bytes", start)
+    return (rows.where(F.col(by).isNotNull()).groupBy(by)
+            .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("places"))
+            .where("first != last").drop("last"))
+
+
+def _crowded_spans(suspects: DataFrame, length: int) -> DataFrame:
+    """``key, n_bytes, start, end`` of what repeated strings around crowded anchors cover."""
+    texts = suspects.where(F.exists("spots", lambda s: s["crowded"]))
+    blocks = stored(texts.mapInArrow(_blocks(length), "key long, n_bytes long, low long, core binary, whole binary"), "blocks")
+    shared = stored(blocks.join(_again(blocks, "core", "low"), "core", "left_semi")
+                    .join(_again(blocks, "whole", "low"), "whole", "left")
+                    .select("key", "n_bytes", "low", "first"), "shared-blocks")
+    # Of blocks that are equal as a whole, one stands for all when their strings are compared with those of other blocks.
+    one = F.col("first").isNull() | (F.col("first") == F.xxhash64("key", "n_bytes", "low"))
+    lows = shared.where(one).groupBy("key", "n_bytes").agg(F.collect_set("low").alias("lows"))
+    strings = stored(texts.join(lows, ["key", "n_bytes"]).select("key", "text", "lows")
+                     .mapInArrow(_strings(length), "key long, n_bytes long, start long, string binary"), "strings")
+    single = strings.join(_again(strings, "string", "start"), "string", "left_semi").select(
+        "key", "n_bytes", "start", (F.col("start") + length).alias("end"))
+    return single.union(shared.where("first is not null").select(
+        "key", "n_bytes", "low", F.col("low") + _block_width(length) - 1 + length))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -165,15 +253,15 @@ def _cut_texts(keyed: DataFrame, length: int) -> DataFrame:
     texts = keyed.where(F.col("_bytes") >= length).select(
         F.col("_key").alias("key"), F.col("_bytes").alias("n_bytes"), F.col("_text").alias("text"))
     posts = stored(texts.mapInArrow(_post_anchors(length), "key long, n_bytes long, at long, part long"), "anchors")
-    place = F.xxhash64("key", "n_bytes", "at")
-    repeated = posts.groupBy("part").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("part")
-    spots = posts.join(repeated, "part", "left_semi").groupBy("key", "n_bytes").agg(
-        F.collect_set(F.struct("at", "part")).alias("spots"))
+    repeated = _again(posts, "part", "at").select("part", (F.col("places") > CROWD).alias("crowded"))
+    spots = posts.join(repeated, "part").groupBy("key", "n_bytes").agg(
+        F.collect_set(F.struct("at", "part", "crowded")).alias("spots"))
     suspects = stored(texts.groupBy("key", "n_bytes").agg(F.any_value("text").alias("text"))
                       .join(spots, ["key", "n_bytes"]), "suspect-texts")
     covered = (suspects.mapInArrow(_surroundings(length), "key long, n_bytes long, at long, part long, before binary, after binary")
                .repartition("part").sortWithinPartitions("part")
                .mapInArrow(_extend(length), "key long, n_bytes long, start long, end long")
+               .union(_crowded_spans(suspects, length))
                .groupBy("key", "n_bytes").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return (suspects.join(covered, ["key", "n_bytes"]).select("key", "text", "spans")
             .mapInArrow(_cut, "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"))

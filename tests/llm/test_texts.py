@@ -54,7 +54,10 @@ def test_near_copies_agree_with_all_pairs(spark, texts, monkeypatch):
     assert near_copies.drop_near_copies(documents(spark, texts), shingle_words=4).count() == len(set(group))
 
 
-def test_repeats_agree_with_all_substrings(spark, texts):
+@pytest.mark.parametrize("crowd", [1, 5, repeated_passages.CROWD])
+def test_repeats_agree_with_all_substrings(spark, texts, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+    texts = [*texts, *(" ".join(words(9, i) + words(12 + i % 3, 7) + words(i, 50 + i)) for i in range(20))]  # a common line
     length, encoded = 60, [(t or "").encode() for t in texts if t is None or len(t) < 20_000]
     seen = Counter(b[i:i + length] for b in encoded for i in range(len(b) - length + 1))
     expected = []
