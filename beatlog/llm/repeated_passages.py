@@ -194,11 +194,14 @@ def _strings(length: int):
 
 
 def _again(rows: DataFrame, by: str, start: str) -> DataFrame:
-    """The values of ``by`` that stand in more than one place, with the number of places and the smallest hash of one."""
+    """The values of ``by`` that stand in more than one place, with the number of places and the smallest hash of one.
+
+    They are stored, because Spark splits a crowded value only in a join of two plain shuffles.
+    """
     place = F.xxhash64("key", "n_bytes", start)
-    return (rows.where(F.col(by).isNotNull()).groupBy(by)
-            .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("places"))
-            .where("first != last").drop("last"))
+    return stored(rows.where(F.col(by).isNotNull()).groupBy(by)
+                  .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("places"))
+                  .where("first != last").drop("last"), f"repeated-{by}")
 
 
 def _crowded_spans(suspects: DataFrame, length: int) -> DataFrame:
