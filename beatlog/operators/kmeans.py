@@ -1,9 +1,7 @@
 """Seeded k-means (Lloyd's rounds) over a large point table.
 
-Centres are few (one per seed), so each round writes them into the plan as
-constants: up to ``MAX_INLINE_CENTRES`` they become one generated distance
-expression each (whole-stage code), beyond that a literal array searched with
-array functions. Every point picks its centre inside one projection, and one
+Centres are few (one per seed) and travel to the tasks as data, so every round
+runs the same compiled plan. Each task assigns its points in numpy; one
 aggregation per round returns per-centre sums and counts (partial aggregation
 first, so each task sends at most one row per centre). Only the k centre rows
 reach the Spark driver, never the points.
@@ -11,44 +9,34 @@ reach the Spark driver, never the points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatlog.operators.nearest import inline_search, spread_for_cpu
-
-# Most centres shipped as a literal array.
-MAX_CENTRES = 10_000
-
-# Most centres written as one generated expression each.
-MAX_INLINE_CENTRES = 256
-
-
-def _centre_array(centres: list[tuple]) -> Column:
-    return F.array(*[F.struct(F.lit(c_id).alias("id"), F.lit(float(c_lat)).alias("lat"),
-                              F.lit(float(c_lon)).alias("lon")) for c_id, c_lat, c_lon in centres])
-
-
-def _squared_degrees(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    return (lat1 - lat2) * (lat1 - lat2) + (lon1 - lon2) * (lon1 - lon2)
+from beatlog.operators.nearest import spread_for_cpu
 
+# Point-centre distances held at once by a task.
+_DISTANCES = 1 << 20
 
-def _squared_degrees_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return f"(({lat1} - {lat2}) * ({lat1} - {lat2}) + ({lon1} - {lon2}) * ({lon1} - {lon2}))"
 
+def _assign(centres: list[tuple]):
+    """Adds ``slot``: which centre has the smallest squared degree difference, the first one on ties."""
+    lat, lon = np.array([c[1] for c in centres]), np.array([c[2] for c in centres])
+    step = max(1, _DISTANCES // len(centres))
 
-def _with_assignment(pts: DataFrame, centres: list[tuple], out: str, id_type: T.DataType) -> DataFrame:
-    """Add ``out``: id of the centre with the smallest squared degree difference, ties to the smaller id."""
-    if len(centres) <= MAX_INLINE_CENTRES:
-        rows = [{"id": c_id, "lat": c_lat, "lon": c_lon} for c_id, c_lat, c_lon in centres]
-        staged = inline_search(pts, rows, "_lat", "_lon", key="id", types={"id": id_type},
-                               distance_sql=_squared_degrees_sql, site_lat="lat", site_lon="lon", prefix=f"_{out}")
-        return staged.withColumn(out, F.col(f"_{out}_site.key")).drop(f"_{out}_km", f"_{out}_site")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                rows = batch.slice(start, step)
+                y, x = (rows.column(i).to_numpy(zero_copy_only=False)[:, None] for i in (0, 1))
+                slot = ((y - lat) ** 2 + (x - lon) ** 2).argmin(axis=1)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(slot)], ["_lat", "_lon", "slot"])
 
-    def candidate(c: Column) -> Column:
-        d2 = _squared_degrees(F.col("_lat"), F.col("_lon"), c["lat"], c["lon"])
-        return F.struct(d2.alias("d2"), c["id"].alias("id"))
-    return pts.withColumn(out, F.array_min(F.transform(_centre_array(centres), candidate))["id"])
+    return run
 
 
 def seeded_kmeans(spark: SparkSession, points: DataFrame, seeds: DataFrame, id_col: str = "id",
@@ -67,9 +55,6 @@ def seeded_kmeans(spark: SparkSession, points: DataFrame, seeds: DataFrame, id_c
     changed centre" is the same as "no centre moved", which is tested on the
     k centres at the Spark driver without a second pass over the points.
     """
-    n_seeds = seeds.count()
-    if n_seeds > MAX_CENTRES:
-        raise ValueError(f"{n_seeds} seeds exceed the {MAX_CENTRES} centres this operator ships per round")
     id_type = seeds.schema[id_col].dataType
     centres = sorted((r[0], float(r[1]), float(r[2])) for r in seeds.select(id_col, seed_lat, seed_lon).collect())
     counts: dict = {c[0]: 0 for c in centres}
@@ -80,17 +65,18 @@ def seeded_kmeans(spark: SparkSession, points: DataFrame, seeds: DataFrame, id_c
     for _ in range(max_rounds):
         if not centres:
             break
-        rows = (_with_assignment(pts, centres, "_c", id_type)
-                .groupBy("_c")
+        rows = (pts.mapInArrow(_assign(centres), "_lat double, _lon double, slot long")
+                .groupBy("slot")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.col("_lat").cast(exact)).alias("s_lat"),
                      F.sum(F.col("_lon").cast(exact)).alias("s_lon"))
                 .collect())
-        stats = {r["_c"]: r for r in rows}
-        moved = [(c_id, float(stats[c_id]["s_lat"] / stats[c_id]["n"]), float(stats[c_id]["s_lon"] / stats[c_id]["n"]))
-                 if c_id in stats else (c_id, c_lat, c_lon)
-                 for c_id, c_lat, c_lon in centres]
-        counts = {c_id: (stats[c_id]["n"] if c_id in stats else 0) for c_id, _, _ in centres}
+        moved = list(centres)
+        counts = dict.fromkeys(counts, 0)
+        for r in rows:
+            c_id = centres[r["slot"]][0]
+            moved[r["slot"]] = (c_id, float(r["s_lat"] / r["n"]), float(r["s_lon"] / r["n"]))
+            counts[c_id] = r["n"]
         settled = moved == centres
         centres = moved
         if settled:

@@ -162,11 +162,12 @@ def _site_arrays(sites: DataFrame, key: str, extra: tuple[str, ...],
     n = sites.count() if n is None else n
     if n == 0:
         return []
+    sites = sites.distinct()  # equal sites always share a bucket
     buckets = 1 if n <= max_sites_per_pass else -(-2 * n // max_sites_per_pass)
     while True:
         if buckets == 1:
             return [sites.agg(F.collect_list(_site_struct(key, extra))).scalar()]
-        bucket = F.pmod(F.xxhash64(F.col(key), F.col("site_lat"), F.col("site_lon")), F.lit(buckets))
+        bucket = F.pmod(F.xxhash64(*sites.columns), F.lit(buckets))
         tagged = sites.withColumn("_bucket", bucket)
         largest = tagged.groupBy("_bucket").count().agg(F.max("count")).first()[0]
         if largest <= max_sites_per_pass:
@@ -222,9 +223,11 @@ def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_ma
                                    max_sites_per_pass: int = MAX_SITES_PER_PASS) -> DataFrame:
     """Add the nearest site and the site whose ``site_match`` equals the point's ``point_match``.
 
-    Both are ``struct(km, key, <site_match>)`` computed from the same list of
-    distances, so "is the matching site the nearest?" compares identical
-    numbers. ``matching`` is NULL when no usable site matches. ``sites`` comes
+    ``nearest`` is ``struct(km, key, <site_match>)`` and ``matching`` is
+    ``struct(km)``, from the same list of distances, so "is the matching site
+    the nearest?" compares identical numbers. Of several matching sites, the
+    one with the smallest key counts. ``matching`` is NULL when no usable site
+    matches. ``sites`` comes
     from ``usable_sites(..., extra=(site_match,))``.
     """
     located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
@@ -252,11 +255,12 @@ def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_ma
             haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"),
             s["key"].alias("key"), s[site_match].alias(site_match))))
         nearest_parts.append(F.array_min(F.col(name)))
-        matching_parts.append(F.get(F.filter(F.col(name), lambda d: d[site_match] == F.col(point_match)), 0))
+        own = F.filter(F.col(name), lambda d: d[site_match] == F.col(point_match))
+        matching_parts.append(F.array_min(F.transform(own, lambda d: F.struct(d["key"], d["km"]))))
     best = _least(nearest_parts)
-    own = matching_parts[0] if len(matching_parts) == 1 else F.coalesce(*matching_parts)
+    own = _least(matching_parts)
     return (staged.withColumn(nearest, F.when(located, best))
-            .withColumn(matching, F.when(located, own))
+            .withColumn(matching, F.when(located & own.isNotNull(), F.struct(own["km"].alias("km"))))
             .drop(*names))
 
 

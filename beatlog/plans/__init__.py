@@ -47,6 +47,7 @@ from beatlog.plans.locations import (
     cross_street_intersections,
     location_hotspots,
     location_quality_report,
+    repeat_locations,
 )
 from beatlog.plans.mo_codes import (
     approx_mo_heavy_hitters,
@@ -66,6 +67,7 @@ from beatlog.plans.profiles import (
     area_year_counts,
     hour_of_day_profile,
     multi_offence_counts,
+    offence_seasonality,
     premise_counts_by_area,
     report_delay_profile,
     sampled_area_counts,
@@ -79,6 +81,7 @@ from beatlog.plans.stations import (
     station_catchment_overlap,
     station_distance_bands,
     station_distance_udf,
+    station_hourly_load,
     station_weapon_load_by_year,
     weapon_incidents,
     weapon_nearest_station,

@@ -14,7 +14,7 @@ from beatlog.functions import parse_money, safe_ratio
 from beatlog.operators.ranking import equal_count_group, with_global_position
 from beatlog.plans._sinks import csv_round_trip, tuple_text
 from beatlog.sources import read_csv_text, run_folder, zip_census, zip_income
-from beatlog.sources.files import write_csv_single
+from beatlog.sources.files import write_csv
 
 
 def income_per_person_rows(census: DataFrame, income: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def income_per_person_csv(spark: SparkSession, base: str, out: str | None = None
     new CSV file and equals ``income_per_person`` row for row.
     """
     copies = text_copies or run_folder(spark, "income_text_copies")
-    write_csv_single(zip_census(spark, base), f"{copies}/zip_census")
-    write_csv_single(zip_income(spark, base), f"{copies}/zip_income")
+    write_csv(zip_census(spark, base), f"{copies}/zip_census")
+    write_csv(zip_income(spark, base), f"{copies}/zip_income")
     census = read_csv_text(spark, f"{copies}/zip_census")
     income = read_csv_text(spark, f"{copies}/zip_income")
     return csv_round_trip(spark, income_per_person_rows(census, income), "income_per_person_csv", out)

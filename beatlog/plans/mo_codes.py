@@ -110,19 +110,14 @@ def mo_code_components(spark: SparkSession, base: str, min_rows: int = 2) -> Dat
 def approx_mo_heavy_hitters(spark: SparkSession, base: str, min_share: float = 0.01) -> DataFrame:
     """MO tokens found in at least ``min_share`` of all rows, with their share.
 
-    The shares are exact and come from one scan: every row contributes its
-    distinct codes plus one NULL marker, so the NULL group counts all rows.
-    Each task combines its counts before the shuffle, which then carries one
-    row per (task, code).
+    The shares are exact. Each task combines its counts before the shuffle,
+    which then carries one row per (task, code); the number of all rows is a
+    plain row count, which reads no columns.
     """
-    codes = F.array_distinct(mo_tokens(F.col("mocodes")))
-    marked = F.concat(codes, F.array(F.lit(None).cast("string")))
-    counts = (incidents(spark, base)
-              .select(F.explode(marked).alias("code"))
-              .groupBy("code").agg(F.count(F.lit(1)).alias("n")))
-    # All rows = the NULL marker's count, read back as a scalar subquery over
-    # the per-code counts (their shuffle is reused).
-    total = counts.where(F.col("code").isNull()).agg(F.max("n")).scalar()
-    return (counts.withColumn("share", F.col("n") / total)
+    rows = incidents(spark, base)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return (rows.select(F.explode(F.array_distinct(mo_tokens(F.col("mocodes")))).alias("code"))
+            .groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("share", F.col("n") / total)
             .where(F.col("code").isNotNull() & (F.col("share") >= min_share))
             .select("code", "share"))

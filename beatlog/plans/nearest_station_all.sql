@@ -5,4 +5,4 @@ p AS (SELECT i.dr_no, s.division, 2 * 6371.0 * atan2(sqrt(least(1.0, greatest(0.
       WHERE i.lat IS NOT NULL AND i.lon IS NOT NULL AND NOT (i.lat = 0 AND i.lon = 0)
         AND s.x IS NOT NULL AND s.y IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY dr_no ORDER BY km, division) AS rn FROM p)
-SELECT dr_no, division, round(km, 6) AS km FROM r WHERE rn = 1
+SELECT dr_no, division, km AS km FROM r WHERE rn = 1

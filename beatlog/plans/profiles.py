@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlog.functions import loose_date, loose_year
-from beatlog.sources import incidents
+from beatlog.sources import incidents, read_table
+from beatlog.sources.tables import INCIDENT_TABLES, union_by_trimmed_name
 
 
 def area_year_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -103,16 +104,30 @@ def approx_distinct_reports(spark: SparkSession, base: str, rsd: float = 0.01) -
                  F.count(F.lit(1)).alias("reports")))
 
 
+def offence_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """Reports per offence class and calendar month of occurrence, with the month's share of the class."""
+    monthly = (incidents(spark, base)
+               .groupBy("part_1_2", F.month(loose_date(F.col("date_occ"))).alias("month"))
+               .agg(F.count(F.lit(1)).alias("reports"))
+               .where(F.col("month").isNotNull()))
+    share = F.col("reports") / F.sum("reports").over(Window.partitionBy("part_1_2"))
+    return monthly.withColumn("share", share)
+
+
 def sampled_area_counts(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Report counts per area estimated from a Bernoulli sample of rows.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same input gives the same sample. The estimate scales the
-    sampled count by ``1 / fraction``.
+    Each row is kept independently with probability ``fraction``, decided by a
+    hash of the seed and the row's place in its file. So the same seed over the
+    same files gives the same sample, however Spark splits them. The estimate
+    scales the sampled count by ``1 / fraction``.
     """
     scale = round(1 / fraction)
-    return (incidents(spark, base)
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    rows = union_by_trimmed_name([
+        read_table(spark, base, name).select("*", F.xxhash64(F.lit(seed), F.lit(name), *place).alias("_draw"))
+        for name in INCIDENT_TABLES])
+    return (rows.where(F.pmod("_draw", F.lit(1 << 53)) < F.lit(fraction * (1 << 53)))
             .groupBy("area_name")
             .agg(F.count(F.lit(1)).alias("sampled"))
             .withColumn("estimated_reports", (F.col("sampled") * scale).cast("long")))

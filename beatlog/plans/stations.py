@@ -37,10 +37,6 @@ from beatlog.operators.nearest import (
 from beatlog.plans._sinks import csv_round_trip
 from beatlog.sources import incidents, mo_lines, stations
 
-# Reported distances are rounded to this many decimals of a km (a millimetre);
-# nearest-station choices, ties and bands use the unrounded distances.
-KM_DECIMALS = 6
-
 # Distance bands from the nearest station: (upper bound in km, exclusive; label).
 DISTANCE_BANDS = ((1.0, "<1 km"), (2.0, "1-2 km"), (5.0, "2-5 km"))
 FAR_BAND = ">=5 km"
@@ -65,7 +61,7 @@ def incident_station_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every located weapon incident row paired with every usable station, with the km between."""
     points = _located_weapon_points(spark, base).select("dr_no", "lat", "lon")
     return (site_pairs(points, usable_sites(stations(spark, base)))
-            .select("dr_no", "lat", "lon", "division", F.round("km", KM_DECIMALS).alias("km")))
+            .select("dr_no", "lat", "lon", "division", "km"))
 
 
 def station_distance_udf(spark: SparkSession, base: str,
@@ -77,7 +73,7 @@ def station_distance_udf(spark: SparkSession, base: str,
     """
     points = _located_weapon_points(spark, base).select("dr_no", "lat", "lon")
     return (site_pairs(points, usable_sites(stations(spark, base)), distance=distance_udf(rule))
-            .select("dr_no", "lat", "lon", "division", F.round("km", KM_DECIMALS).alias("km")))
+            .select("dr_no", "lat", "lon", "division", "km"))
 
 
 def _nearest_per_report(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +88,7 @@ def nearest_station_all(spark: SparkSession, base: str) -> DataFrame:
     The nearest (row, station) pair over all located rows of the number wins;
     equal distances go to the smaller division.
     """
-    return _nearest_per_report(spark, base).withColumn("km", F.round("km", KM_DECIMALS))
+    return _nearest_per_report(spark, base)
 
 
 def _weapon_nearest_per_report(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +102,7 @@ def weapon_station_load(spark: SparkSession, base: str) -> DataFrame:
     """Per station: mean km and number of weapon report numbers it is nearest to, busiest first."""
     return (_weapon_nearest_per_report(spark, base)
             .groupBy(F.col("nearest.key").alias("division"))
-            .agg(F.round(F.avg("nearest.km"), KM_DECIMALS).alias("average_crime_distance"),
+            .agg(F.avg("nearest.km").alias("average_crime_distance"),
                  F.count(F.lit(1)).alias("incident_count"))
             .orderBy(F.desc("incident_count"), "division"))
 
@@ -117,6 +113,12 @@ def weapon_nearest_station(spark: SparkSession, base: str, out: str | None = Non
                           order=[F.desc("incident_count"), F.col("division")])
 
 
+def _nearest_pick(near: DataFrame, *then: str) -> DataFrame:
+    """Per report number, ``pick``: the smallest (km, division, ``then``) of its rows that have a nearest station."""
+    pick = F.struct(F.col("nearest.km").alias("km"), F.col("nearest.key").alias("division"), *then)
+    return nearest_per_key(near.select("dr_no", F.when(F.col("nearest.km").isNotNull(), pick).alias("pick")), "dr_no", "pick")
+
+
 def station_weapon_load_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Weapon report numbers per nearest station and occurrence year, with mean km.
 
@@ -127,11 +129,21 @@ def station_weapon_load_by_year(spark: SparkSession, base: str) -> DataFrame:
               .where(is_located(F.col("lat"), F.col("lon")))
               .select("dr_no", "lat", "lon", loose_date(F.col("date_occ")).alias("occ_date"), "time_occ"))
     near = with_nearest_site(points, usable_sites(stations(spark, base)))
-    keyed = near.select("dr_no", F.struct(F.col("nearest.km").alias("km"), F.col("nearest.key").alias("division"),
-                                          "occ_date", "time_occ").alias("pick"))
-    best = nearest_per_key(keyed, "dr_no", "pick")
+    best = _nearest_pick(near, "occ_date", "time_occ")
     return (best.groupBy(F.col("pick.division").alias("division"), F.year("pick.occ_date").alias("occ_year"))
-            .agg(F.count(F.lit(1)).alias("incidents"), F.round(F.avg("pick.km"), KM_DECIMALS).alias("mean_km")))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.avg("pick.km").alias("mean_km")))
+
+
+def station_hourly_load(spark: SparkSession, base: str) -> DataFrame:
+    """Located report numbers per nearest station and hour of occurrence, with mean km.
+
+    Each number takes its nearest (row, station) pair; equal distances go to
+    the smaller division, then to the smaller ``time_occ``, which gives the hour.
+    """
+    points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("dr_no", "lat", "lon", "time_occ")
+    best = _nearest_pick(with_nearest_site(points, usable_sites(stations(spark, base))), "time_occ")
+    return (best.groupBy(F.col("pick.division").alias("division"), F.floor(F.col("pick.time_occ") / 100).cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("reports"), F.avg("pick.km").alias("mean_km")))
 
 
 def station_distance_bands(spark: SparkSession, base: str) -> DataFrame:
@@ -157,7 +169,7 @@ def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
     own_km = F.col("matching.km")
     return (both.groupBy("area")
             .agg(F.count(F.lit(1)).alias("located_reports"),
-                 F.round(F.avg(own_km), KM_DECIMALS).alias("own_station_km"),
+                 F.avg(own_km).alias("own_station_km"),
                  F.count_if(own_km <= F.col("nearest.km")).alias("own_is_nearest")))
 
 

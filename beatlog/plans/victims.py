@@ -25,10 +25,10 @@ def assault_rows(spark: SparkSession, base: str) -> DataFrame:
     return incidents(spark, base).where(F.col("crm_cd_desc").contains(AGGRAVATED_ASSAULT))
 
 
-def assault_band_counts(spark: SparkSession, base: str, band=age_band) -> DataFrame:
+def assault_band_counts(spark: SparkSession, base: str) -> DataFrame:
     """Aggravated-assault victims per offence text and age band, largest first."""
     return (assault_rows(spark, base)
-            .groupBy("crm_cd_desc", band(F.col("vict_age")).alias("age_group"))
+            .groupBy("crm_cd_desc", age_band(F.col("vict_age")).alias("age_group"))
             .count()
             .orderBy(F.desc("count"), "crm_cd_desc", "age_group"))
 
@@ -48,11 +48,14 @@ def assault_age_bands_udf(spark: SparkSession, base: str,
                           out: str | None = None) -> DataFrame:
     """``assault_age_bands`` with the band given by a user rule (int or None -> label).
 
-    The rule runs in an Arrow-batched pandas UDF; with the default rule the
-    rows equal those of ``assault_age_bands``.
+    The rule runs in an Arrow-batched pandas UDF, once per offence text and age
+    instead of once per victim; with the default rule the rows equal those of
+    ``assault_age_bands``.
     """
-    labeller = label_udf(rule)
-    result = assault_band_counts(spark, base, band=labeller)
+    ages = assault_rows(spark, base).groupBy("crm_cd_desc", "vict_age").count()
+    result = (ages.groupBy("crm_cd_desc", label_udf(rule)(F.col("vict_age")).alias("age_group"))
+              .agg(F.sum("count").alias("count"))
+              .orderBy(F.desc("count"), "crm_cd_desc", "age_group"))
     return csv_round_trip(spark, result, "assault_age_bands_udf", out,
                           order=[F.desc("count"), F.col("crm_cd_desc"), F.col("age_group")])
 

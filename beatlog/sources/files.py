@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options for exact round trips: keep surrounding spaces, quote as needed,
-# allow quoted line breaks.
+# allow quoted line breaks. Nothing between two commas is NULL and "" is the
+# empty text; for that, the reader's word for NULL is one that no file has.
 _CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
               "ignoreTrailingWhiteSpace": "false", "escape": '"'}
-_CSV_READ = {"header": "true", "multiLine": "true", "escape": '"'}
+_CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\x01NULL\x01"}
 
 
 def shared_folder(spark: SparkSession, folder: str | None = None) -> str:
@@ -63,6 +64,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV files, one per partition."""
+    df.write.mode(mode).options(**_CSV_WRITE).csv(path)
+
+
 def write_csv_single(df: DataFrame, path: str, mode: str = "errorifexists",
                      order: list[Column] | None = None) -> None:
     """Write ``df`` as one CSV file with a header.
@@ -75,7 +81,7 @@ def write_csv_single(df: DataFrame, path: str, mode: str = "errorifexists",
     single = df.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    single.write.mode(mode).options(**_CSV_WRITE).csv(path)
+    write_csv(single, path, mode)
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

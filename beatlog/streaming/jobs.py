@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from beatlog.functions import is_located, loose_date, loose_year, solved_flag
 from beatlog.operators.codes import with_code_match, weapon_codes
 from beatlog.operators.nearest import usable_sites, with_nearest_site
-from beatlog.plans.stations import KM_DECIMALS
 from beatlog.sources import INCIDENT_TABLES, mo_lines, run_folder, stations, strip_column_names
 
 
@@ -156,7 +155,7 @@ def weapon_feed_stream(spark: SparkSession, base: str, stream: DataFrame) -> Dat
         marked = marked.where(F.lit(False))
     near = with_nearest_site(marked.select("dr_no", "lat", "lon"), sites)
     return near.select("dr_no", F.col("nearest.key").alias("division"),
-                       F.round("nearest.km", KM_DECIMALS).alias("km"))
+                       F.col("nearest.km").alias("km"))
 
 
 def stream_area_year_counts(spark: SparkSession, base: str, checkpoint: str | None = None,

@@ -95,6 +95,12 @@ def test_sample_is_reproducible_and_close(spark):
     first = sorted(tuple(r) for r in plans.sampled_area_counts(spark, base, seed=7).collect())
     second = sorted(tuple(r) for r in plans.sampled_area_counts(spark, base, seed=7).collect())
     assert first == second
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(tuple(r) for r in plans.sampled_area_counts(spark, base, seed=7).collect()) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     true = dict(duck(base).execute(f"SELECT area_name, count(*) FROM {INCIDENTS} GROUP BY 1").fetchall())
     for area, sampled, estimate in first:
         assert estimate == 100 * sampled
