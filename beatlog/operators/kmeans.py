@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatlog.operators.nearest import spread_for_cpu
 
 # Point-centre distances held at once by a task.
 _DISTANCES = 1 << 20
@@ -60,7 +59,7 @@ def seeded_kmeans(spark: SparkSession, points: DataFrame, seeds: DataFrame, id_c
     counts: dict = {c[0]: 0 for c in centres}
     # The rounds rescan the same narrow points; keep them spread over all
     # cores and cached (a lost block is recomputed from the source scan).
-    pts = spread_for_cpu(points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))).persist()
+    pts = points.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).persist()
     exact = T.DecimalType(38, 12)
     for _ in range(max_rounds):
         if not centres:

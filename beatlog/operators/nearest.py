@@ -1,36 +1,27 @@
 """Nearest-site search and point-site pairs by great-circle distance.
 
-Sites (police stations) form a small dimension. After the site count has been
-checked, a site table of at most ``MAX_INLINE_SITES`` rows is written into the
-plan as constants: one distance column per site, in projections of
-``INLINE_CHUNK`` sites, each folded into a running best with ``least`` over
-doubles (the first site in key order wins ties). Spark compiles these into the
-scan's whole-stage code, so each point finds its nearest site without a join,
-a shuffle or per-element interpretation.
-
-Larger site tables are never inlined. They are split into hash buckets of at
-most ``max_sites_per_pass`` sites, each shipped once as a scalar-subquery
-array and searched per point with array functions; per-bucket minima fold
-with ``least``. The answer stays exact and no pass ships more than the bound.
+The search divides the map into square cells, in ever finer steps. A cell keeps
+the sites that can be among the nearest ones of any point in it: those no
+farther from its centre than the k-th nearest, plus the cell's diagonal. Finer
+cells choose only from what their parent kept. Each point then meets the few
+sites of its own cell through an equality join, so the work for a point hardly
+depends on the number of sites, and no point is compared with all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from beatlog.functions.geo import haversine_km, haversine_sql
+from beatlog.functions.geo import haversine_km
 
-# Most sites written into a plan as constants (one distance expression each).
-MAX_INLINE_SITES = 256
+# Cell sides in degrees, each half of one before it or a smaller power of two.
+CELL_SIDES = (1.0, 1 / 32)
 
-# Sites per generated projection; keeps each generated method small enough
-# for the JVM to compile it.
-INLINE_CHUNK = 8
+# An upper bound of a cell's diagonal in km, for a side of one degree.
+DIAGONAL_KM = 158.0
 
-# Most sites shipped to tasks in one array; a conservative bound that keeps a
-# pass at a few MB whatever the width of the key.
+# Most sites that one array of ``site_pairs`` holds; more sites take several arrays.
 MAX_SITES_PER_PASS = 20_000
 
 
@@ -47,113 +38,93 @@ def _site_struct(key: str, extra: tuple[str, ...]) -> Column:
                     F.col(key).alias("key"), *[F.col(e) for e in extra])
 
 
-def _inline_rows(sites: DataFrame, key: str, extra: tuple[str, ...]) -> tuple[int, list | None]:
-    """Site count, and the site rows themselves when there are at most ``MAX_INLINE_SITES``."""
-    n = sites.count()
-    if n == 0 or n > MAX_INLINE_SITES:
-        return n, None
-    rows = sites.select(key, "site_lat", "site_lon", *extra).collect()
-    return n, sorted(rows, key=lambda r: (r[0] is None, r[0]))
+def _cell(lat: Column, lon: Column, side: float) -> Column:
+    return F.struct(F.floor(lat / side).alias("row"), F.floor(lon / side).alias("col"))
 
 
-def spread_for_cpu(points: DataFrame) -> DataFrame:
-    """Spread a coarse input over all cores before CPU-bound per-row work.
+def _centre(cell: Column, side: float) -> tuple[Column, Column]:
+    return (cell["row"] + 0.5) * side, (cell["col"] + 0.5) * side
 
-    A large batch table already has far more partitions than cores, so this
-    is a no-op at scale; a single-file input (one task per row group) gets a
-    round-robin shuffle of its narrow projected rows. A stream's micro-batch
-    size is unknown when the plan is built, so its rows are always spread.
+
+def sites_by_cell(points: DataFrame, sites: DataFrame, k: int, lat: str, lon: str, key: str,
+                  extra: tuple[str, ...], sides: tuple[float, ...]) -> DataFrame:
+    """``(cell, sites)`` for each finest cell that holds points: all sites that are among the ``k`` nearest of any of them."""
+    finest = (points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+              .select(_cell(F.col(lat), F.col(lon), sides[-1]).alias("finest")).distinct())
+
+    def cells(side: float) -> Column:
+        return _cell(*_centre(F.col("finest"), sides[-1]), side)
+
+    # At one degree, the whole earth has 64,800 cells: the array that every site is spread over stays small.
+    first = finest.select(cells(sides[0]).alias("cell")).agg(F.collect_set("cell")).scalar()
+    near = sites.select(_site_struct(key, extra).alias("site"), F.explode(first).alias("cell"))
+    by_distance = (Window.partitionBy("cell").orderBy("km")
+                   .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    for parent, side in zip((None, *sides), sides):
+        if parent:
+            finer = finest.select(cells(parent).alias("cell"), cells(side).alias("child")).distinct()
+            near = near.join(finer, "cell").select("site", F.col("child").alias("cell"))
+        km = haversine_km(*_centre(F.col("cell"), side), F.col("site.lat"), F.col("site.lon"))
+        near = (near.withColumn("km", km).withColumn("kth", F.nth_value("km", k).over(by_distance))
+                .where(F.col("kth").isNull() | (F.col("km") <= F.col("kth") + DIAGONAL_KM * side))
+                .select("site", "cell"))
+    return near.groupBy("cell").agg(F.collect_list("site").alias("sites"))
+
+
+def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int, lat: str = "lat", lon: str = "lon",
+                       key: str = "division", extra: tuple[str, ...] = (), out: str = "nearest",
+                       sides: tuple[float, ...] = CELL_SIDES) -> DataFrame:
+    """Add ``out``: the ``k`` nearest sites of each point as an array of ``struct(km, key, *extra)``, nearest first.
+
+    ``sites`` comes from ``usable_sites``. Equal distances go to the smaller
+    key (binary order). With fewer than ``k`` sites the array holds them all;
+    points with a NULL coordinate, or no site at all, get NULL. ``points`` is
+    read twice, the first time for its coordinates only. Dense sites want
+    finer ``sides``.
     """
-    try:
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        coarse = points.isStreaming or points.rdd.getNumPartitions() < cores
-    except Exception:  # sessions without RDD access (Spark Connect) keep their partitioning
-        return points
-    return points.repartition(cores) if coarse else points
-
-
-def _chunks(rows: list, size: int = INLINE_CHUNK) -> list[list]:
-    return [rows[i:i + size] for i in range(0, len(rows), size)]
-
-
-def sql_literal(value, dtype: T.DataType) -> str:
-    """``value`` as Spark SQL literal text of type ``dtype``."""
-    if value is None:
-        return f"CAST(NULL AS {dtype.simpleString()})"
-    if isinstance(dtype, T.StringType):
-        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return f"CAST({float(value)!r}D AS {dtype.simpleString()})"
-    return f"CAST({value!r} AS {dtype.simpleString()})"
-
-
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def inline_search(points: DataFrame, rows: list, lat: str, lon: str, key: str, types: dict,
-                  extra: tuple[str, ...] = (), point_match: str | None = None, site_match: str | None = None,
-                  distance_sql=haversine_sql, site_lat: str = "site_lat", site_lon: str = "site_lon",
-                  prefix: str = "_best") -> DataFrame:
-    """Add ``<prefix>_km``, ``<prefix>_site`` (struct of key and extras) and, when matching, ``<prefix>_own``.
-
-    ``rows`` are the sites, already collected (a checked, small set) and in
-    key order; ``types`` gives the Spark type of ``key`` and each extra. They
-    are processed in chunks of ``INLINE_CHUNK``: each chunk adds one distance
-    column per site (coordinates as constants), then folds them into the
-    running best. Every chunk is its own projection, so each generated method
-    stays small enough for the JVM to compile; expressions are passed as SQL
-    text, one parse per projection. Within a chunk the first site at the
-    smallest distance wins, and a later chunk replaces the best only when
-    strictly closer, so equal distances keep the smaller key.
-    ``<prefix>_own`` is the distance to the first site whose ``site_match``
-    equals the point's ``point_match``.
+    def candidate(s: Column) -> Column:
+        return F.struct(haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"),
+                        s["key"].alias("key"), *[s[e].alias(e) for e in extra])
+
+    found = sites_by_cell(points, sites, k, lat, lon, key, extra, sides)
+    found = found.select(F.col("cell.row").alias("_row"), F.col("cell.col").alias("_col"), F.col("sites").alias("_sites"))
+    cell = _cell(F.col(lat), F.col(lon), sides[-1])
+    nearest = F.transform("_sites", candidate)
+    nearest = F.array(F.array_min(nearest)) if k == 1 else F.slice(F.array_sort(nearest), 1, k)
+    return (points.withColumn("_row", cell["row"]).withColumn("_col", cell["col"])
+            .join(found, ["_row", "_col"], "left")
+            .withColumn(out, F.when(F.col("_sites").isNotNull(), nearest))
+            .drop("_row", "_col", "_sites"))
+
+
+def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
+                      key: str = "division", extra: tuple[str, ...] = (), out: str = "nearest") -> DataFrame:
+    """Add ``out = struct(km, key, *extra)`` of the nearest site to each point; see ``with_nearest_sites``."""
+    return with_nearest_sites(points, sites, 1, lat, lon, key, extra, out).withColumn(out, F.get(out, 0))
+
+
+def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_match: str,
+                                   site_match: str, lat: str = "lat", lon: str = "lon",
+                                   key: str = "division", nearest: str = "nearest",
+                                   matching: str = "matching") -> DataFrame:
+    """Add the nearest site and the site whose ``site_match`` equals the point's ``point_match``.
+
+    ``nearest`` is ``struct(km, key, <site_match>)`` and ``matching`` is
+    ``struct(km)``, both by the same formula, so "is the matching site the
+    nearest?" compares identical numbers. Of several matching sites, the one
+    with the smallest key counts, then the nearer one. ``matching`` is NULL
+    when no usable site matches. ``sites`` comes from
+    ``usable_sites(..., extra=(site_match,))``.
     """
-    best_km, best_site, own_km = f"{prefix}_km", f"{prefix}_site", f"{prefix}_own"
-    base_columns = [_q(c) for c in points.columns if c not in (best_km, best_site, own_km)]
-    staged = points
-    first = True
-    for c, chunk in enumerate(_chunks(rows)):
-        names = [f"{prefix}_d{c}_{i}" for i in range(len(chunk))]
-        distances = []
-        for n, r in zip(names, chunk):
-            site_y = sql_literal(r[site_lat], T.DoubleType())
-            site_x = sql_literal(r[site_lon], T.DoubleType())
-            distances.append(f"{distance_sql(_q(lat), _q(lon), site_y, site_x)} AS {_q(n)}")
-        staged = staged.selectExpr("*", *distances)
-        km = _q(names[0]) if len(names) == 1 else "least(" + ", ".join(_q(n) for n in names) + ")"
-
-        def site_struct(r) -> str:
-            fields = [f"'key', {sql_literal(r[key], types[key])}"]
-            fields += [f"'{e}', {sql_literal(r[e], types[e])}" for e in extra]
-            return "named_struct(" + ", ".join(fields) + ")"
-        site = "coalesce(" + ", ".join(f"CASE WHEN {_q(n)} = {km} THEN {site_struct(r)} END"
-                                       for n, r in zip(names, chunk)) + ")"
-        if first:
-            new_km, new_site = km, site
-        else:
-            take = f"({_q(best_km)} IS NULL OR {km} < {_q(best_km)})"
-            new_km = f"CASE WHEN {take} THEN {km} ELSE {_q(best_km)} END"
-            new_site = f"CASE WHEN {take} THEN {site} ELSE {_q(best_site)} END"
-        folded = [f"{new_km} AS {_q(best_km)}", f"{new_site} AS {_q(best_site)}"]
-        if point_match is not None:
-            own = ("coalesce(" + ", ".join(
-                f"CASE WHEN {_q(point_match)} = {sql_literal(r[site_match], types[site_match])} THEN {_q(n)} END"
-                for n, r in zip(names, chunk)) + ", CAST(NULL AS DOUBLE))")
-            folded.append(f"{own if first else f'coalesce({_q(own_km)}, {own})'} AS {_q(own_km)}")
-        staged = staged.selectExpr(*base_columns, *folded)
-        first = False
-    return staged
-
-
-def _nearest_struct(key: str, extra: tuple[str, ...]) -> Column:
-    km = F.col("_best_km")
-    return F.when(km.isNotNull(), F.struct(km.alias("km"), F.col("_best_site.key").alias("key"),
-                                           *[F.col(f"_best_site.{e}").alias(e) for e in extra]))
-
-
-def _least(parts: list[Column]) -> Column:
-    return parts[0] if len(parts) == 1 else F.least(*parts)
+    own = (sites.where(F.col(site_match).isNotNull())
+           .groupBy(F.col(site_match).alias("_match"))
+           .agg(F.collect_set(_site_struct(key, ())).alias("_own")))
+    pick = F.array_min(F.transform("_own", lambda s: F.struct(
+        s["key"].alias("key"), haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"))))
+    both = with_nearest_site(points, sites, lat, lon, key, (site_match,), nearest)
+    return (both.join(own, F.col(point_match) == F.col("_match"), "left")
+            .withColumn(matching, F.when(pick["km"].isNotNull(), F.struct(pick["km"].alias("km"))))
+            .drop("_match", "_own"))
 
 
 def _site_arrays(sites: DataFrame, key: str, extra: tuple[str, ...],
@@ -176,94 +147,6 @@ def _site_arrays(sites: DataFrame, key: str, extra: tuple[str, ...],
         buckets *= 2
 
 
-def _nearest_in(array_col: str, lat: Column, lon: Column, extra: tuple[str, ...]) -> Column:
-    def candidate(s: Column) -> Column:
-        return F.struct(haversine_km(lat, lon, s["lat"], s["lon"]).alias("km"),
-                        s["key"].alias("key"), *[s[e].alias(e) for e in extra])
-    return F.array_min(F.transform(F.col(array_col), candidate))
-
-
-def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                      key: str = "division", extra: tuple[str, ...] = (),
-                      out: str = "nearest",
-                      max_sites_per_pass: int = MAX_SITES_PER_PASS) -> DataFrame:
-    """Add ``out = struct(km, key, *extra)`` of the nearest site to each point.
-
-    ``sites`` comes from ``usable_sites``. Equal distances go to the smaller
-    key (binary order). Points with a NULL coordinate, or no site at all, get
-    NULL. Each row is answered on its own, so the stage needs no shuffle.
-
-    Filter points before the search, and on its result only after an
-    aggregation: a row filter on ``out`` is pushed below the search by the
-    optimizer and would evaluate it twice.
-    """
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    n, rows = _inline_rows(sites, key, extra)
-    if rows is not None:
-        types = {c: sites.schema[c].dataType for c in (key, *extra)}
-        staged = inline_search(spread_for_cpu(points), rows, lat, lon, key, types, extra)
-        return staged.withColumn(out, _nearest_struct(key, extra)).drop("_best_km", "_best_site")
-    arrays = _site_arrays(sites, key, extra, max_sites_per_pass, n)
-    if not arrays:
-        schema_struct = F.struct(F.lit(None).cast("double").alias("km"),
-                                 F.lit(None).cast(sites.schema[key].dataType).alias("key"),
-                                 *[F.lit(None).cast(sites.schema[e].dataType).alias(e) for e in extra])
-        return points.withColumn(out, F.when(F.lit(False), schema_struct))
-    names = [f"_sites{i}" for i in range(len(arrays))]
-    staged = points
-    for name, arr in zip(names, arrays):
-        staged = staged.withColumn(name, arr)
-    best = _least([_nearest_in(name, F.col(lat), F.col(lon), extra) for name in names])
-    return staged.withColumn(out, F.when(located, best)).drop(*names)
-
-
-def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_match: str,
-                                   site_match: str, lat: str = "lat", lon: str = "lon",
-                                   key: str = "division", nearest: str = "nearest", matching: str = "matching",
-                                   max_sites_per_pass: int = MAX_SITES_PER_PASS) -> DataFrame:
-    """Add the nearest site and the site whose ``site_match`` equals the point's ``point_match``.
-
-    ``nearest`` is ``struct(km, key, <site_match>)`` and ``matching`` is
-    ``struct(km)``, from the same list of distances, so "is the matching site
-    the nearest?" compares identical numbers. Of several matching sites, the
-    one with the smallest key counts. ``matching`` is NULL when no usable site
-    matches. ``sites`` comes
-    from ``usable_sites(..., extra=(site_match,))``.
-    """
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    n, rows = _inline_rows(sites, key, (site_match,))
-    if rows is not None:
-        types = {c: sites.schema[c].dataType for c in (key, site_match)}
-        staged = inline_search(spread_for_cpu(points), rows, lat, lon, key, types, (site_match,),
-                               point_match=point_match, site_match=site_match)
-        own = F.when(F.col("_best_own").isNotNull(), F.struct(F.col("_best_own").alias("km")))
-        return (staged.withColumn(nearest, _nearest_struct(key, (site_match,)))
-                .withColumn(matching, own)
-                .drop("_best_km", "_best_site", "_best_own"))
-    arrays = _site_arrays(sites, key, (site_match,), max_sites_per_pass, n)
-    if not arrays:
-        empty = F.struct(F.lit(None).cast("double").alias("km"),
-                         F.lit(None).cast(sites.schema[key].dataType).alias("key"),
-                         F.lit(None).cast(sites.schema[site_match].dataType).alias(site_match))
-        return points.withColumn(nearest, F.when(F.lit(False), empty)).withColumn(matching, F.col(nearest))
-    staged, nearest_parts, matching_parts, names = points, [], [], []
-    for i, arr in enumerate(arrays):
-        name = f"_dist{i}"
-        names += [name, f"_sites{i}"]
-        staged = staged.withColumn(f"_sites{i}", arr)
-        staged = staged.withColumn(name, F.transform(F.col(f"_sites{i}"), lambda s: F.struct(
-            haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"),
-            s["key"].alias("key"), s[site_match].alias(site_match))))
-        nearest_parts.append(F.array_min(F.col(name)))
-        own = F.filter(F.col(name), lambda d: d[site_match] == F.col(point_match))
-        matching_parts.append(F.array_min(F.transform(own, lambda d: F.struct(d["key"], d["km"]))))
-    best = _least(nearest_parts)
-    own = _least(matching_parts)
-    return (staged.withColumn(nearest, F.when(located, best))
-            .withColumn(matching, F.when(located & own.isNotNull(), F.struct(own["km"].alias("km"))))
-            .drop(*names))
-
-
 def site_pairs(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
                key: str = "division", distance=None,
                max_sites_per_pass: int = MAX_SITES_PER_PASS) -> DataFrame:

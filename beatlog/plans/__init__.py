@@ -34,6 +34,7 @@ from beatlog.plans.extracts import (
     duplicate_reports,
     incident_clean_parse,
     ingest_catalog,
+    ingest_raw_files,
 )
 from beatlog.plans.income import (
     income_per_person,
@@ -48,6 +49,7 @@ from beatlog.plans.locations import (
     location_hotspots,
     location_quality_report,
     repeat_locations,
+    street_reports,
 )
 from beatlog.plans.mo_codes import (
     approx_mo_heavy_hitters,
@@ -61,17 +63,20 @@ from beatlog.plans.mo_codes import (
     weapon_code_set,
 )
 from beatlog.plans.models import clearance_classifier, offence_from_mo_codes
+from beatlog.plans.places import camera_coverage, crime_series, nearest_cameras
 from beatlog.plans.profiles import (
     approx_distinct_reports,
     area_month_rolling_counts,
     area_year_counts,
     hour_of_day_profile,
+    monthly_report_forecast,
     multi_offence_counts,
     offence_seasonality,
     premise_counts_by_area,
     report_delay_profile,
     sampled_area_counts,
     weekday_profile,
+    weekly_report_spikes,
 )
 from beatlog.plans.stations import (
     area_station_proximity,
@@ -88,6 +93,7 @@ from beatlog.plans.stations import (
     weapon_share_by_area,
     weapon_station_load,
 )
+from beatlog.plans.updates import apply_status_updates, solve_time_by_offence, unsolved_backlog
 from beatlog.plans.victims import (
     age_band_clearance,
     approx_victim_age_quantiles,

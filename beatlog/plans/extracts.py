@@ -13,7 +13,9 @@ from beatlog.operators.codes import parse_code_lines
 from beatlog.sources import (
     INCIDENT_COLUMNS,
     incidents,
+    read_csv_text,
     read_table,
+    read_text_lines,
     run_folder,
     strip_column_names,
     write_parquet,
@@ -30,6 +32,41 @@ def _catalog_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return strip_column_names(raw)
 
 
+# Columns of the raw text files that are not text.
+RAW_TYPES = {
+    "int": ("time_occ", "area", "rpt_dist_no", "part_1_2", "crm_cd", "vict_age", "premis_cd", "weapon_used_cd",
+            "crm_cd_1", "crm_cd_2", "crm_cd_3", "crm_cd_4", "prec"),
+    "bigint": ("dr_no", "fid", "total_population", "total_males", "total_females", "total_households"),
+    "double": ("lat", "lon", "x", "y", "median_age", "average_household_size"),
+}
+
+
+def _raw_table(spark: SparkSession, path: str) -> DataFrame:
+    """One delivered file: lines of a ``.txt`` file, or the typed columns of a ``.csv`` file with a header."""
+    if path.endswith(".txt"):
+        return parse_code_lines(read_text_lines(spark, path), lower=False)
+    if not path.endswith(".csv"):
+        raise ValueError(f"neither .csv nor .txt: {path}")
+    text = read_csv_text(spark, path)
+    text = text.toDF(*[c.strip().lower().replace(" ", "_") for c in text.columns])
+    types = {c: kind for kind, columns in RAW_TYPES.items() for c in columns}
+    return text.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in text.columns])
+
+
+def ingest_raw_files(spark: SparkSession, files: dict[str, str], out: str | None = None) -> DataFrame:
+    """Convert delivered text files to Parquet tables ``<out>/<source>.parquet``, and return the incident rows.
+
+    ``files`` maps each source of ``CATALOG`` to its path, whose extension
+    chooses the reader. Headers become column names: trimmed, lower-cased, with
+    underscores for spaces. Codes and ZIP codes stay text. Earlier output is
+    replaced. The rows of both extracts come back with their ``era``.
+    """
+    target = (out or run_folder(spark, "ingest_raw_files")).rstrip("/")
+    for name in CATALOG:
+        write_parquet(_raw_table(spark, files[name]), f"{target}/{name}.parquet")
+    return incidents(spark, target, era=True)
+
+
 def ingest_catalog(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Write each raw source as a Parquet table ``<out>/<source>`` and report the rows written.
 

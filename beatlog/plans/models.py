@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlog.functions import age_band, loose_date, mo_tokens, solved_flag
-from beatlog.operators.nearest import spread_for_cpu
 from beatlog.sources import INCIDENT_TABLES, read_table, strip_column_names
 
 # Report attributes used to predict whether a case gets solved (status and
@@ -74,7 +73,7 @@ def clearance_classifier(spark: SparkSession, base: str) -> DataFrame:
 
     A row counts as solved unless its status is exactly IC or CC.
     """
-    training = spread_for_cpu(_clearance_attributes(_extract(spark, base, 1))).persist()
+    training = _clearance_attributes(_extract(spark, base, 1)).persist()
     try:
         model = clearance_pipeline().fit(training)
     finally:
@@ -91,17 +90,18 @@ def _offence_attributes(df: DataFrame) -> DataFrame:
                     F.col("weapon_used_cd").cast("string").alias("weapon")))
 
 
-def offence_pipeline() -> Pipeline:
+def offence_pipeline(codes: int) -> Pipeline:
     """MO-code counts plus one-hot premises and weapon, fed to multinomial naive Bayes.
 
-    Naive Bayes fits in one aggregation over the training rows, whatever the
-    number of offence codes.
+    ``codes`` is the number of different MO codes, all of which count. Naive
+    Bayes fits in one aggregation over the training rows, whatever the number
+    of offence codes.
     """
     return Pipeline(stages=[
         StringIndexer(inputCols=["premises", "weapon"], outputCols=["premises_i", "weapon_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["premises_i", "weapon_i"], outputCols=["premises_v", "weapon_v"],
                       handleInvalid="keep"),
-        CountVectorizer(inputCol="codes", outputCol="codes_v"),
+        CountVectorizer(inputCol="codes", outputCol="codes_v", vocabSize=max(1, codes)),
         VectorAssembler(inputCols=["codes_v", "premises_v", "weapon_v"], outputCol="features"),
         StringIndexer(inputCol="offence", outputCol="label"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
@@ -110,9 +110,10 @@ def offence_pipeline() -> Pipeline:
 
 def offence_from_mo_codes(spark: SparkSession, base: str) -> DataFrame:
     """Predicted offence code for every 2020s row with MO codes, from a model fitted on the 2010s rows."""
-    training = spread_for_cpu(_offence_attributes(_extract(spark, base, 1))).persist()
+    training = _offence_attributes(_extract(spark, base, 1)).persist()
     try:
-        model = offence_pipeline().fit(training)
+        codes = training.select(F.explode("codes")).distinct().count()
+        model = offence_pipeline(codes).fit(training)
     finally:
         training.unpersist()
     labels = model.stages[4].labels

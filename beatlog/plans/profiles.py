@@ -131,3 +131,46 @@ def sampled_area_counts(spark: SparkSession, base: str, fraction: float = 0.01,
             .groupBy("area_name")
             .agg(F.count(F.lit(1)).alias("sampled"))
             .withColumn("estimated_reports", (F.col("sampled") * scale).cast("long")))
+
+
+def weekly_report_spikes(spark: SparkSession, base: str, least: int = 3, weeks: int = 52) -> DataFrame:
+    """Weeks in which an area had unusually many reports of an offence.
+
+    ``usual`` is the mean of the ``weeks`` weeks before, weeks without rows
+    counting 0. A week is returned with at least ``least`` reports that exceed
+    ``usual`` by more than three times its square root, the spread of random
+    counts. The first ``weeks`` weeks of the data have no full past and are left out.
+    """
+    week = F.floor(F.datediff(loose_date(F.col("date_rptd")), F.lit("1970-01-05").cast("date")) / 7)
+    counts = (incidents(spark, base).groupBy("area", "crm_cd", week.alias("n"))
+              .agg(F.count(F.lit(1)).alias("reports")).where(F.col("n").isNotNull()))
+    before = Window.partitionBy("area", "crm_cd").orderBy("n").rangeBetween(-weeks, -1)
+    usual = F.col("usual")
+    return (counts.withColumn("usual", F.coalesce(F.sum("reports").over(before), F.lit(0)) / weeks)
+            .where(F.col("n") >= counts.agg(F.min("n")).scalar() + weeks)
+            .where((F.col("reports") >= least) & (F.col("reports") > usual + 3 * F.sqrt(usual)))
+            .select("area", "crm_cd", F.date_add(F.lit("1970-01-05").cast("date"), (F.col("n") * 7).cast("int")).alias("week"),
+                    "reports", "usual"))
+
+
+def monthly_report_forecast(spark: SparkSession, base: str, last_day: str = "2024-06-30", years: int = 3) -> DataFrame:
+    """Expected reports per area for each of the twelve months after ``last_day``, the end of a month.
+
+    An area's reports of the last twelve months are spread over the calendar
+    months as all areas' reports of the last ``years`` years were. Single
+    months of one area vary by chance; these two sums hardly do. Later rows
+    are not read into the forecast.
+    """
+    last = F.lit(last_day).cast("date")
+    age = F.floor(F.months_between(F.trunc(last, "month"), F.trunc("day", "month"))).cast("int")
+    counts = (incidents(spark, base).select("area", loose_date(F.col("date_rptd")).alias("day")).where(F.col("day") <= last)
+              .groupBy("area", age.alias("age")).agg(F.count(F.lit(1)).alias("reports")))
+    level = counts.groupBy("area").agg(F.coalesce(F.sum(F.when(F.col("age") < 12, F.col("reports"))), F.lit(0)).alias("level"))
+    ahead = (12 - F.col("age") % 12).alias("ahead")
+    recent = counts.where(F.col("age") < 12 * years)
+    season = recent.groupBy(ahead).agg(F.sum("reports").alias("season"))
+    total = recent.agg(F.sum("reports")).scalar()
+    months = level.select("area", "level", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("ahead"))
+    return (months.join(season, "ahead", "left")
+            .select("area", F.add_months(F.trunc(last, "month"), F.col("ahead")).alias("month"),
+                    F.coalesce(F.col("level") * F.col("season") / total, F.lit(0.0)).alias("expected_reports")))

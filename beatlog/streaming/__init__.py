@@ -12,6 +12,7 @@ from beatlog.streaming.jobs import (
     stream_dedup_reports,
     stream_ingest_checkpointed,
     stream_timely_report_counts,
+    stream_unsolved_board,
     stream_weapon_incident_feed,
 )
 

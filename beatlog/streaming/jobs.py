@@ -8,7 +8,9 @@ checkpoint folder, and writes to a sink that tolerates replays:
   rewrites the (small) result table for every micro-batch; replaying a batch
   after a failure rewrites the same table;
 * row feeds append to a Parquet file sink, whose commit log makes each row
-  land exactly once across stops and restarts.
+  land exactly once across stops and restarts;
+* a feed that needs joins within its batch writes one folder for each batch,
+  which a replay replaces.
 
 The ``(spark, base)`` forms run every job to completion with an
 ``availableNow`` trigger and return the sink's rows; the same functions take
@@ -19,13 +21,15 @@ lookup tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlog.functions import is_located, loose_date, loose_year, solved_flag
-from beatlog.operators.codes import with_code_match, weapon_codes
+from beatlog.functions.statuses import latest_change
+from beatlog.operators.codes import code_semi_join, weapon_codes
 from beatlog.operators.nearest import usable_sites, with_nearest_site
 from beatlog.sources import INCIDENT_TABLES, mo_lines, run_folder, stations, strip_column_names
 
@@ -41,6 +45,15 @@ def _exact_glob(path: str) -> str:
 MAX_FILES_PER_TRIGGER = 1000
 
 
+def table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The table ``name`` under ``base`` as a stream of appended files."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(strip_column_names(spark.read.parquet(path)).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return strip_column_names(reader.parquet(_exact_glob(path)))
+
+
 def incident_stream(spark: SparkSession, base: str,
                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Both incident extracts as one stream, with ``era`` 1 (2010s) or 2 (2020s).
@@ -50,14 +63,8 @@ def incident_stream(spark: SparkSession, base: str,
     union, as in the batch reader. ``max_files_per_trigger`` bounds the files
     one micro-batch takes from each source (None: no bound).
     """
-    frames = []
-    for era, name in enumerate(INCIDENT_TABLES, start=1):
-        path = f"{base.rstrip('/')}/{name}.parquet"
-        schema = strip_column_names(spark.read.parquet(path)).schema
-        reader = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frames.append(strip_column_names(reader.parquet(_exact_glob(path))).withColumn("era", F.lit(era)))
+    frames = [table_stream(spark, base, name, max_files_per_trigger).withColumn("era", F.lit(era))
+              for era, name in enumerate(INCIDENT_TABLES, start=1)]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -74,8 +81,9 @@ def _run(query) -> None:
 
 
 def run_running_counts(spark: SparkSession, counts: DataFrame, name: str, checkpoint: str | None,
-                       out: str | None, available_now: bool = True):
-    """Maintain ``counts`` (a streaming aggregate) as a Parquet table at ``out``.
+                       out: str | None, available_now: bool = True,
+                       summary: Callable[[DataFrame], DataFrame] = lambda counts: counts):
+    """Maintain ``summary`` of ``counts`` (a streaming aggregate) as a Parquet table at ``out``.
 
     Returns the started query when ``available_now`` is False; otherwise runs
     all available input and returns the table.
@@ -83,14 +91,14 @@ def run_running_counts(spark: SparkSession, counts: DataFrame, name: str, checkp
     checkpoint, out = _folders(spark, name, checkpoint, out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        summary(batch).write.mode("overwrite").parquet(out)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint).queryName(f"{name}_{abs(hash(checkpoint))}"))
     if not available_now:
         return writer.start()
     _run(writer.trigger(availableNow=True).start())
-    return spark.read.schema(counts.schema).parquet(out)
+    return spark.read.parquet(out)
 
 
 def run_feed(spark: SparkSession, rows: DataFrame, name: str, checkpoint: str | None, out: str | None,
@@ -105,6 +113,21 @@ def run_feed(spark: SparkSession, rows: DataFrame, name: str, checkpoint: str |
     return spark.read.schema(rows.schema).parquet(out)
 
 
+def run_batch_feed(spark: SparkSession, rows: DataFrame, change: Callable[[DataFrame], DataFrame], name: str,
+                   checkpoint: str | None, out: str | None, available_now: bool = True):
+    """Store ``change`` of each micro-batch of ``rows`` in its own folder under ``out``, replaced if the batch is replayed."""
+    checkpoint, out = _folders(spark, name, checkpoint, out)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        change(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    _run(writer.trigger(availableNow=True).start())
+    return spark.read.parquet(out).drop("batch")
+
+
 def area_year_count_stream(stream: DataFrame) -> DataFrame:
     """Running reports per report year (date part) and area name."""
     return (stream.groupBy(loose_year(F.col("date_rptd")).alias("year"), "area_name")
@@ -141,21 +164,14 @@ def first_report_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["dr_no"]).select("dr_no", "area", "crm_cd", "status")
 
 
-def weapon_feed_stream(spark: SparkSession, base: str, stream: DataFrame) -> DataFrame:
-    """Located weapon incident rows with their nearest station (ties to the smaller division).
-
-    Located rows always have a nearest station when any station has
-    coordinates, so no filter on the search result is needed (a filter there
-    would be pushed below the search and evaluate it twice).
-    """
-    sites = usable_sites(stations(spark, base))
-    located = stream.where(is_located(F.col("lat"), F.col("lon")))
-    marked = with_code_match(located, weapon_codes(mo_lines(spark, base)), out="_weapon").where("_weapon")
-    if sites.isEmpty():
-        marked = marked.where(F.lit(False))
-    near = with_nearest_site(marked.select("dr_no", "lat", "lon"), sites)
-    return near.select("dr_no", F.col("nearest.key").alias("division"),
-                       F.col("nearest.km").alias("km"))
+def weapon_feed_rows(base: str, rows: DataFrame) -> DataFrame:
+    """Located weapon incidents among ``rows`` with their nearest station (ties to the smaller division)."""
+    spark = rows.sparkSession
+    located = rows.where(is_located(F.col("lat"), F.col("lon")))
+    weapon = code_semi_join(located, weapon_codes(mo_lines(spark, base))).select("dr_no", "lat", "lon")
+    near = with_nearest_site(weapon, usable_sites(stations(spark, base)))
+    return (near.where(F.col("nearest").isNotNull())
+            .select("dr_no", F.col("nearest.key").alias("division"), F.col("nearest.km").alias("km")))
 
 
 def stream_area_year_counts(spark: SparkSession, base: str, checkpoint: str | None = None,
@@ -212,5 +228,30 @@ def stream_weapon_incident_feed(spark: SparkSession, base: str, checkpoint: str
                                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Each arriving located weapon incident row with its nearest station, appended once."""
     stream = incident_stream(spark, source or base, max_files_per_trigger)
-    return run_feed(spark, weapon_feed_stream(spark, base, stream), "stream_weapon_incident_feed", checkpoint, out,
-                    available_now)
+    return run_batch_feed(spark, stream.select("dr_no", "lat", "lon", "mocodes"), lambda rows: weapon_feed_rows(base, rows),
+                          "stream_weapon_incident_feed", checkpoint, out, available_now)
+
+
+def stream_unsolved_board(spark: SparkSession, base: str, checkpoint: str | None = None,
+                          out: str | None = None, available_now: bool = True,
+                          source: str | None = None,
+                          max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Reports and unsolved reports per area, kept current while reports and status changes arrive in any order.
+
+    The state holds, for each report number, its areas and its latest status;
+    a large deployment should keep it in the RocksDB state store. Each
+    micro-batch replaces the small table of areas at ``out``.
+    """
+    reports = incident_stream(spark, source or base, max_files_per_trigger).select(
+        "dr_no", "area", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("string").alias("status"))
+    changes = table_stream(spark, source or base, "status_updates", max_files_per_trigger).select(
+        "dr_no", F.lit(None).cast("int").alias("area"), "changed_at", "status")
+    latest = (reports.union(changes).groupBy("dr_no")
+              .agg(F.collect_set("area").alias("areas"), latest_change().alias("latest")))
+
+    def board(state: DataFrame) -> DataFrame:
+        unsolved = F.col("latest").isNull() | (solved_flag(F.col("latest.status")) == 0)
+        return (state.select(F.explode("areas").alias("area"), unsolved.alias("unsolved"))
+                .groupBy("area").agg(F.count(F.lit(1)).alias("reports"), F.count_if("unsolved").alias("unsolved")))
+
+    return run_running_counts(spark, latest, "stream_unsolved_board", checkpoint, out, available_now, summary=board)

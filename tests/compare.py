@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("crimes_2010s", "crimes_2020s", "police_stations", "mo_code_lines", "zip_census", "zip_income")
+TABLES = ("crimes_2010s", "crimes_2020s", "police_stations", "mo_code_lines", "zip_census", "zip_income",
+          "status_updates", "street_cameras")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

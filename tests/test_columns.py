@@ -126,22 +126,6 @@ def test_nearest_site_ties_and_nulls(spark):
     assert with_nearest_site(points, usable_sites(sites.where(F.lit(False)))).where("nearest IS NOT NULL").count() == 0
 
 
-def test_nearest_site_array_path_matches_inline(spark, monkeypatch):
-    import beatlog.operators.nearest as nearest
-    sites = spark.createDataFrame([(f"S{i:02d}", -118.0 - i / 50, 34.0 + (i % 5) / 40) for i in range(30)],
-                                  "division string, x double, y double")
-    points = spark.createDataFrame([(i, 34.0 + (i % 13) / 60, -118.0 - (i % 17) / 30) for i in range(200)],
-                                   "id int, lat double, lon double")
-    inline = {r["id"]: tuple(r["nearest"]) for r in with_nearest_site(points, usable_sites(sites)).collect()}
-    monkeypatch.setattr(nearest, "MAX_INLINE_SITES", 0)
-    arrays = {r["id"]: tuple(r["nearest"]) for r in
-              with_nearest_site(points, usable_sites(sites), max_sites_per_pass=7).collect()}
-    assert arrays.keys() == inline.keys()
-    for k in inline:
-        assert arrays[k][1] == inline[k][1]
-        assert arrays[k][0] == pytest.approx(inline[k][0], rel=1e-12)
-
-
 def test_top_with_ties(spark):
     counts = spark.createDataFrame([("a", 5), ("b", 4), ("c", 4), ("d", 3), ("e", 1)], "k string, n long")
     got = sorted(tuple(r) for r in top_with_ties(counts, "n", 2).select("k", "n", "rank").collect())

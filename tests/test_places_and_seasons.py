@@ -77,19 +77,14 @@ def test_station_hourly_load(spark, base, rows):
     assert all(r.mean_km == pytest.approx(sum(groups[r.division, r.hour]) / r.reports) for r in found)
 
 
-def test_of_two_stations_for_one_area_the_smaller_name_counts_at_any_size(spark, monkeypatch):
+def test_of_two_stations_for_one_area_the_smaller_name_counts(spark):
     points = spark.createDataFrame([(1, 34.0, -118.0), (2, 34.0, -118.0)], "area int, lat double, lon double")
     sites = spark.createDataFrame([("B", 34.0, -118.1, 1), ("A", 34.3, -118.0, 1), ("A", 34.3, -118.0, 1)],
                                   "division string, site_lat double, site_lon double, prec int")
 
-    def found():
-        both = nearest.with_nearest_and_matching_site(points, sites, "area", "prec")
-        return [tuple(r) for r in both.select("area", "nearest.key", F.round("matching.km", 6)).orderBy("area").collect()]
-
-    inline = found()
-    assert inline[0][1] == "B" and inline[0][2] > 30 and inline[1][2] is None
-    monkeypatch.setattr(nearest, "MAX_INLINE_SITES", 0)
-    assert found() == inline
+    both = nearest.with_nearest_and_matching_site(points, sites, "area", "prec")
+    found = both.select("area", "nearest.key", "matching.km").orderBy("area").collect()
+    assert found[0][1] == "B" and found[0][2] > 30 and found[1][2] is None
 
 
 def test_csv_keeps_empty_text_and_null_apart(spark, scratch_dir):
