@@ -2,10 +2,9 @@
 
 Weapon codes come from the MO dictionary (descriptions mentioning a gun or a
 weapon). A row carries a weapon code when a whole token of its MO string
-equals one. Stations are a small dimension shipped to every task, so each
-incident finds its nearest station without a join or a shuffle; only the
-per-report-number minimum and the per-station totals shuffle, both after
-map-side combining.
+equals one. Each incident meets the few stations that can be nearest to it
+through a join on map cells; the per-report minimum and the per-station totals
+are combined inside tasks before they shuffle.
 """
 
 from __future__ import annotations
@@ -178,9 +177,7 @@ def station_catchment_overlap(spark: SparkSession, base: str) -> DataFrame:
 
     A station serves the area equal to its ``prec``. A located report of that
     area lies nearer another station when some station is strictly closer
-    than the own one. Stations without coordinates have no rows. Counting is
-    done with conditional counts in one aggregation (no filter on the search
-    result, which the optimizer would push below the search).
+    than the own one. Stations without coordinates have no rows.
     """
     points = (incidents(spark, base).where(is_located(F.col("lat"), F.col("lon")))
               .select("area", loose_year(F.col("date_rptd")).alias("year"), "lat", "lon"))
