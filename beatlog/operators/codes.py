@@ -58,7 +58,8 @@ def with_code_match(facts: DataFrame, codes: DataFrame, column: str = "mocodes",
     NULL text never matches; an empty code set matches nothing. For a code set
     within ``max_codes`` the set travels once as a scalar subquery and each row
     is tested on its own (no shuffle). A larger set is matched by exploding the
-    distinct code strings and joining them with the codes on equality.
+    distinct code strings and joining them with the codes on equality; rows
+    without text stay out of that join.
     """
     n = codes.count()
     if n == 0:
@@ -74,9 +75,10 @@ def with_code_match(facts: DataFrame, codes: DataFrame, column: str = "mocodes",
                 .join(codes.select("code").distinct(), "code", "left_semi")
                 .select("_text").distinct()
                 .withColumn("_hit", F.lit(True)))
-    return (facts.join(matching, facts[column].eqNullSafe(matching["_text"]), "left")
-            .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False)))
-            .drop("_text", "_hit"))
+    matched = (facts.where(F.col(column).isNotNull()).join(matching, F.col(column) == F.col("_text"), "left")
+               .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False)))
+               .drop("_text", "_hit"))
+    return matched.unionByName(facts.where(F.col(column).isNull()).withColumn(out, F.lit(False)))
 
 
 def code_semi_join(facts: DataFrame, codes: DataFrame, column: str = "mocodes") -> DataFrame:

@@ -22,7 +22,7 @@ from beatlog.functions import (
     text_year,
     word_tokens,
 )
-from beatlog.operators.codes import code_semi_join, parse_code_lines, weapon_codes
+from beatlog.operators.codes import code_semi_join, parse_code_lines, weapon_codes, with_code_match
 from beatlog.operators.graph import connected_components
 from beatlog.operators.nearest import nearest_per_key, usable_sites, with_nearest_site
 from beatlog.operators.ranking import top_with_ties
@@ -111,6 +111,8 @@ def test_code_semi_join_whole_tokens(spark):
     codes = spark.createDataFrame([("0416",)], "code string")
     assert sorted(r[0] for r in code_semi_join(facts, codes).collect()) == [1, 2, 3]
     assert code_semi_join(facts, codes.where(F.lit(False))).count() == 0
+    shipped, joined = (with_code_match(facts, codes, max_codes=n).select("id", "code_match").collect() for n in (1, 0))
+    assert sorted(shipped) == sorted(joined)
 
 
 def test_nearest_site_ties_and_nulls(spark):
