@@ -19,7 +19,7 @@ from tests.conftest import data_dir
 
 
 def _drop(source: str, base: str, part: int, parts: int = 2) -> None:
-    for name in INCIDENT_TABLES:
+    for name in (*INCIDENT_TABLES, "status_updates"):
         table = pq.read_table(os.path.join(base, f"{name}.parquet"))
         step = -(-table.num_rows // parts)
         folder = os.path.join(source, f"{name}.parquet")
@@ -28,7 +28,7 @@ def _drop(source: str, base: str, part: int, parts: int = 2) -> None:
 
 
 @pytest.mark.parametrize("name", ["stream_area_year_counts", "stream_clearance_rates",
-                                  "stream_timely_report_counts", "stream_ingest_checkpointed",
+                                  "stream_timely_report_counts", "stream_ingest_checkpointed", "stream_unsolved_board",
                                   "stream_weapon_incident_feed"])
 def test_stream_resumes_after_stop(spark, scratch_dir, name):
     base = data_dir("sf0.001")
