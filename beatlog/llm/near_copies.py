@@ -11,8 +11,13 @@ document first proposes only its best match in each list; that joins most of a
 group. Then documents of one list that are still in different groups are
 compared in full, inside one task, and only the links that join groups leave
 it. Lists beyond a fixed size are dealt into parts, in another way for each list
-and pass, so work stays in proportion to the number of documents; passes go on
-until lists that were dealt bring no new link.
+and pass, and passes go on until they bring no new link.
+
+Two documents may still never have been in one part. So documents of dealt lists
+are posted again, under their rarest shingles: as many as it takes for any two
+above the threshold to have one of them in common. Of those lists, only the ones
+that hold several groups are compared, and all of their pairs that could join
+groups are; a list beyond the fixed size is compared part by part with itself.
 """
 
 from __future__ import annotations
@@ -36,6 +41,7 @@ COORDINATES, ROWS = 20, 3
 _SEEDS = np.random.default_rng(4).integers(0, 2 ** 63, COORDINATES * ROWS, dtype=np.uint64) | np.uint64(1)
 # Documents of one posting list that are compared with each other at once, and shingles that they may have together.
 PART_DOCUMENTS, PART_SHINGLES = 2_048, 1 << 22
+_BUCKETS = 1 << 16  # of shingles, to tell common ones from rare ones
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -114,13 +120,20 @@ def _best_matches(needed: int):
 
 
 def _undecided(needed: int):
-    """``id, part, component`` of the documents that may have a link to another group within their part."""
+    """``id, part, component`` of the documents that may have a link to another group within their part.
+
+    ``part`` is new and stands for the documents left in the part, so parts with the same ones are equal.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_parts(batches):
             a, b, _ = _matches(rows, needed)
-            kept = rows.select(["id", "part", "component"]).take(pa.array(np.unique(np.concatenate([a, b]))))
-            yield from kept.to_batches()
+            kept = np.unique(np.concatenate([a, b]))
+            ids, part, component = (rows[c].to_numpy()[kept] for c in ("id", "part", "component"))
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else kept
+            sums = np.add.reduceat(mixed(ids.astype(np.uint64)), starts) if len(part) else ids.astype(np.uint64)
+            same = np.repeat(sums, np.diff(np.append(starts, len(part)))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(same), pa.array(component)], ["id", "part", "component"])
 
     return run
 
@@ -170,6 +183,78 @@ def _confirm(percent: int):
     return confirm
 
 
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_BUCKETS, np.int64)
+    for batch in batches:
+        for x in batch.column(0):
+            counts += np.bincount(np.frombuffer(x.as_buffer(), np.uint64).astype(np.int64) & (_BUCKETS - 1), minlength=_BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """Each document under its rarest shingles, ``early`` marking those that the smaller one of two documents needs.
+
+    All documents order their shingles alike. If two have ``percent`` hundredths of their union in common, the first
+    shingle that they share is followed by all others that they share, so it can't stand far behind in either.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, sizes, early = [np.zeros(0, np.uint64)], [], [np.zeros(0, bool)]
+            for x in batch.column(2):
+                own = np.frombuffer(x.as_buffer(), np.uint64)
+                n = len(own)
+                reach = n + 1 - -(-percent * n // 100)
+                order = np.lexsort((own, counts[own.astype(np.int64) & (_BUCKETS - 1)]))[:reach]
+                tokens.append(own[order])
+                early.append(np.arange(len(order)) < n + 1 - -(-2 * percent * n // (100 + percent)))
+                sizes.append((n, len(order)))
+            size, many = np.array(sizes, np.int64).reshape(-1, 2).T
+            row = pa.array(np.repeat(np.arange(batch.num_rows), many))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(tokens).view(np.int64)),
+                 pa.array(np.repeat(size, many)), pa.array(np.concatenate(early))],
+                ["id", "component", "token", "n_shingles", "early"])
+
+    return run
+
+
+def _by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``id, component, part`` so that any two of ``sets`` that have a link and different groups meet in a part."""
+    counts = np.zeros(_BUCKETS, np.int64)
+    for bucket, n in (sets.select("shingles").mapInArrow(_bucket_counts, "bucket long, n long")
+                      .groupBy("bucket").agg(F.sum("n")).collect()):
+        counts[bucket] = n
+    posts = sets.select("id", "component", "shingles").mapInArrow(
+        _rarest(percent, counts), "id long, component long, token long, n_shingles long, early boolean")
+
+    def parts(members: str, size: str) -> str:
+        return f"cast(ceil(greatest({members} / {PART_DOCUMENTS}, {size} / {PART_SHINGLES})) as int)"
+
+    # The largest group of a large list is not compared with itself: its parts only meet those of the rest.
+    lists = stored(
+        posts.groupBy("token", "component").agg(
+            F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("size"), F.max("early").alias("early"))
+        .groupBy("token").agg(
+            F.count(F.lit(1)).alias("groups"), F.max("early").alias("early"), F.sum("members").alias("members"),
+            F.sum("size").alias("size"), F.max(F.struct("members", "size", "component")).alias("top"))
+        .where("groups > 1 and early")
+        .withColumn("large", F.expr(parts("members", "size") + " > 1"))
+        .selectExpr("token", "if(large, top.component, null) as main",
+                    f"if(large, {parts('top.members', 'top.size')}, 0) as main_parts",
+                    f"if(large, {parts('(members - top.members)', '(size - top.size)')}, 1) as rest_parts"), "rare-shingles")
+    return (posts.select("id", "component", "token").join(lists, "token")
+            .withColumn("in_main", F.expr("component <=> main"))
+            .withColumn("own", F.expr("cast(pmod(xxhash64(id, token), if(in_main, main_parts, rest_parts)) as int)"))
+            .withColumn("cell", F.explode(F.expr("""
+                if(in_main, transform(sequence(0, rest_parts - 1), r -> struct(own as a, r as b)),
+                   concat(transform(filter(sequence(0, main_parts), m -> m < main_parts), m -> struct(m as a, own as b)),
+                          transform(sequence(0, rest_parts - 1),
+                                    r -> struct(-1 - least(own, r) as a, greatest(own, r) as b))))""")))
+            .select("id", "component", F.xxhash64("token", "cell.a", "cell.b").alias("part")))
+
+
 def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
@@ -213,6 +298,11 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
         rows = met.join(groups, "id").select("id", F.xxhash64("post", dealt).alias("part"), "component", "signature")
         return rows.repartition("part").sortWithinPartitions("part")
 
+    def joining_links(rows: DataFrame) -> DataFrame:
+        undecided = rows.mapInArrow(_undecided(needed), "id long, part long, component long").distinct()
+        return checkpointed(undecided.join(full_sets, "id").repartition("part").sortWithinPartitions("part")
+                            .mapInArrow(_joining_links(percent), "a long, b long"))
+
     pairs = (by_part(signatures.withColumn("component", F.col("id")), 0)
              .mapInArrow(_best_matches(needed), "a long, b long").distinct())
     links = checkpointed(
@@ -223,16 +313,19 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     while True:
         turn += 1
         groups = checkpointed(connected_components(signatures.select("id"), links, "id", "a", "b"))
-        undecided = by_part(signatures.join(groups, "id"), turn).mapInArrow(
-            _undecided(needed), "id long, part long, component long")
-        found = checkpointed(undecided.join(full_sets, "id").repartition("part").sortWithinPartitions("part")
-                             .mapInArrow(_joining_links(percent), "a long, b long"))
+        found = joining_links(by_part(signatures.join(groups, "id"), turn))
         if not found.take(1):
             break
         links = links.union(found)
         if not dealt_lists:
             groups = connected_components(signatures.select("id"), links, "id", "a", "b")
             break
+    if dealt_lists:
+        dealt = full_sets.join(met.where("parts > 1").select("id").distinct(), "id", "left_semi").join(groups, "id")
+        found = joining_links(_by_rare_shingles(dealt, percent).join(signatures.select("id", "signature"), "id")
+                              .repartition("part").sortWithinPartitions("part"))
+        if found.take(1):
+            groups = connected_components(signatures.select("id"), links.union(found), "id", "a", "b")
     of_sets = leads.join(groups, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return (sketches.join(of_sets, "set_id", "left")

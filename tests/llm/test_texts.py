@@ -54,6 +54,14 @@ def test_near_copies_agree_with_all_pairs(spark, texts, monkeypatch):
     assert near_copies.drop_near_copies(documents(spark, texts), shingle_words=4).count() == len(set(group))
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_DOCUMENTS", 2)  # nearly all lists are dealt into parts
+    template = words(340, 1)  # three quarters of the union of any two texts; only the two of a pair are near copies
+    texts = [" ".join(template + words(20, 100 + i // 2) + words(38, 1_000 + i)) for i in range(160)]
+    found = near_copies.find_near_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(160)}
+
+
 @pytest.mark.parametrize("crowd", [1, 5, repeated_passages.CROWD])
 def test_repeats_agree_with_all_substrings(spark, texts, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
