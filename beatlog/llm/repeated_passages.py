@@ -15,6 +15,9 @@ An anchor in a line that many texts have would bring all of them into one task.
 Around such crowded anchors, digests of strings are grouped instead: first what
 the strings of a block of neighbouring starts have in common, then, where that
 occurs again, each string of the block.
+
+Repeated runs of words, which may be shorter in bytes, are found likewise: runs
+are compared by their digests, and only those around repeated anchors of words.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from beatlog.llm.words import gram_hashes, text_bytes, whole_parts
+from beatlog.llm.words import find_words, gram_hashes, hash_words, mixed, text_bytes, whole_parts
 from beatlog.sources.files import stored
 from beatlog.sources.tables import read_table
 
@@ -222,6 +225,73 @@ def _crowded_spans(suspects: DataFrame, length: int) -> DataFrame:
         "key", "n_bytes", "low", F.col("low") + _block_width(length) - 1 + length))
 
 
+def _word_runs(texts: pa.Array, words: int) -> tuple[np.ndarray, ...]:
+    """Text, first byte, end, digest and anchor of each run of ``words`` words within one of ``texts``."""
+    data, offsets = text_bytes(texts)
+    starts, ends = find_words(data, offsets)
+    digests, counts = hash_words(texts)
+    text = np.repeat(np.arange(len(counts)), counts)
+    many = max(0, len(digests) - words + 1)
+    size, anchors = 1, digests
+    while 2 * size <= words:
+        anchors = digests
+        digests = mixed(digests[:-size] * np.uint64(3) + digests[size:])
+        size *= 2
+    # Two runs that overlap make up the whole one; the same goes for the smallest anchor in it.
+    digests = mixed(digests[:many] * np.uint64(3) + digests[words - size:][:many])
+    reach, width = words - max(1, size // 2) + 1, 1
+    while 2 * width <= reach:
+        anchors = np.minimum(anchors[:-width], anchors[width:])
+        width *= 2
+    anchors = np.minimum(anchors[:many], anchors[reach - width:][:many])
+    whole = np.flatnonzero(text[:many] == text[words - 1:][:many])
+    text = text[whole]
+    return (text, starts[whole] - offsets[text], ends[whole + words - 1] - offsets[text],
+            digests[whole].view(np.int64), anchors[whole].view(np.int64))
+
+
+def _post_word_anchors(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                rows = batch.slice(first, 500)
+                text, start, _, _, anchor = _word_runs(rows.column("text"), words)
+                new = np.flatnonzero((np.diff(anchor, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0))
+                row = pa.array(text[new])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("key").take(row), rows.column("n_bytes").take(row), pa.array(start[new]),
+                     pa.array(anchor[new])], ["key", "n_bytes", "start", "anchor"])
+
+    return run
+
+
+def _suspect_word_runs(words: int):
+    """The runs of each text whose anchor is one of its ``anchors``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                rows = batch.slice(row, 1)
+                _, start, end, digest, anchor = _word_runs(rows.column("text"), words)
+                hit = np.flatnonzero(np.isin(anchor, rows.column("anchors")[0].values.to_numpy()))
+                first = pa.array(np.zeros(len(hit), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("key").take(first), rows.column("n_bytes").take(first), pa.array(start[hit]),
+                     pa.array(end[hit]), pa.array(digest[hit])], ["key", "n_bytes", "start", "end", "run"])
+
+    return run
+
+
+def _word_spans(texts: DataFrame, words: int) -> DataFrame:
+    """``key, n_bytes, start, end`` of the runs of ``words`` words that stand in several places of ``texts``."""
+    posts = stored(texts.mapInArrow(_post_word_anchors(words), "key long, n_bytes long, start long, anchor long"), "word-anchors")
+    anchors = (posts.join(_again(posts, "anchor", "start").select("anchor"), "anchor", "left_semi")
+               .groupBy("key", "n_bytes").agg(F.collect_set("anchor").alias("anchors")))
+    runs = stored(texts.join(anchors, ["key", "n_bytes"]).select("key", "n_bytes", "text", "anchors")
+                  .mapInArrow(_suspect_word_runs(words), "key long, n_bytes long, start long, end long, run long"), "word-runs")
+    return runs.join(_again(runs, "run", "start"), "run", "left_semi").select("key", "n_bytes", "start", "end")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -246,7 +316,7 @@ def _keyed(documents: DataFrame, text_col: str) -> DataFrame:
                             F.octet_length(text).cast("long").alias("_bytes"))
 
 
-def _cut_texts(keyed: DataFrame, length: int) -> DataFrame:
+def _cut_texts(keyed: DataFrame, length: int, words: int | None = None) -> DataFrame:
     """What stays of each text that loses something: ``key, n_bytes, n_removed, n_spans, kept_sha256, kept``.
 
     Copies of a text are one text here, so that no common text is handled twice.
@@ -264,15 +334,22 @@ def _cut_texts(keyed: DataFrame, length: int) -> DataFrame:
     covered = (suspects.mapInArrow(_surroundings(length), "key long, n_bytes long, at long, part long, before binary, after binary")
                .repartition("part").sortWithinPartitions("part")
                .mapInArrow(_extend(length), "key long, n_bytes long, start long, end long")
-               .union(_crowded_spans(suspects, length))
-               .groupBy("key", "n_bytes").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+               .union(_crowded_spans(suspects, length)))
+    if words:
+        suspects = keyed.where(F.col("_bytes") >= min(length, 2 * words - 1)).groupBy(
+            F.col("_key").alias("key"), F.col("_bytes").alias("n_bytes")).agg(F.any_value("_text").alias("text"))
+        covered = covered.union(_word_spans(suspects, words))
+    covered = covered.groupBy("key", "n_bytes").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (suspects.join(covered, ["key", "n_bytes"]).select("key", "text", "spans")
             .mapInArrow(_cut, "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"))
 
 
-def _copied(keyed: DataFrame, length: int) -> DataFrame:
-    """Texts of ``length`` bytes or more that several rows have: nothing of them is unique."""
-    return (keyed.where(F.col("_bytes") >= length).groupBy(F.col("_key").alias("key"), F.col("_bytes").alias("n_bytes"))
+def _copied(keyed: DataFrame, length: int, words: int | None = None) -> DataFrame:
+    """Texts of ``length`` bytes or ``words`` words or more that several rows have: nothing of them is unique."""
+    long = F.col("_bytes") >= length
+    if words:
+        long = long | (F.regexp_count("_text", F.lit(r"[^ \x09-\x0D]+")) >= words)
+    return (keyed.where(long).groupBy(F.col("_key").alias("key"), F.col("_bytes").alias("n_bytes"))
             .agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
 
 
@@ -298,14 +375,16 @@ def find_repeats(documents: DataFrame, length: int = 400, id_col: str = "doc_id"
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", "sha").alias("kept_sha256"))
 
 
-def drop_repeats(documents: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
+def drop_repeats(documents: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
     """``documents`` with the bytes that :func:`find_repeats` removes taken out of the texts; no row goes.
 
-    A character of which only some bytes are left goes too.
+    A character of which only some bytes are left goes too. With ``words``, runs
+    of so many words that also start anywhere else go as well, however short they
+    are in bytes; white space and the case of A to Z make no difference to them.
     """
     keyed = _keyed(documents, text_col)
-    cut = _cut_texts(keyed, length).select(F.col("key").alias("_k"), F.col("n_bytes").alias("_n"), F.col("kept").alias("_kept"))
-    copied = _copied(keyed, length).select(F.col("key").alias("_k"), F.col("n_bytes").alias("_n"), F.lit("").alias("_none"))
+    cut = _cut_texts(keyed, length, words).select(F.col("key").alias("_k"), F.col("n_bytes").alias("_n"), F.col("kept").alias("_kept"))
+    copied = _copied(keyed, length, words).select(F.col("key").alias("_k"), F.col("n_bytes").alias("_n"), F.lit("").alias("_none"))
     changed = cut.join(copied, ["_k", "_n"], "full_outer").select("_k", "_n", F.coalesce("_none", "_kept").alias("_kept"))
     joined = keyed.join(changed, (F.col("_key") == F.col("_k")) & (F.col("_bytes") == F.col("_n")), "left")
     return joined.select(*[F.coalesce("_kept", F.col(f"`{c}`")).alias(c) if c == text_col else F.col(f"`{c}`")

@@ -49,13 +49,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, signs_break: bool = False, stem: int = 0) -> tuple[np.ndarray, ...]:
-    """The hashes of all words of ``texts`` in order, and the number of words in each text.
-
-    With ``signs_break``, ASCII signs end words as white space does. With
-    ``stem``, the hashes of each word's first ``stem`` bytes come last.
-    """
-    data, offsets = text_bytes(texts)
+def find_words(data: np.ndarray, offsets: np.ndarray, signs_break: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in what :func:`text_bytes` returns."""
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = ~(_SIGNS if signs_break else _BREAKS)[data]
     first = inside[:-1].copy()
@@ -64,7 +59,17 @@ def hash_words(texts: pa.Array, signs_break: bool = False, stem: int = 0) -> tup
     first[heads] = inside[heads]
     last = inside[:-1] & ~inside[1:]
     last[heads[1:] - 1] = inside[heads[1:] - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_words(texts: pa.Array, signs_break: bool = False, stem: int = 0) -> tuple[np.ndarray, ...]:
+    """The hashes of all words of ``texts`` in order, and the number of words in each text.
+
+    With ``signs_break``, ASCII signs end words as white space does. With
+    ``stem``, the hashes of each word's first ``stem`` bytes come last.
+    """
+    data, offsets = text_bytes(texts)
+    starts, ends = find_words(data, offsets, signs_break)
     hashes = np.empty(len(starts), dtype=np.uint64)
     stems = np.empty(len(starts) if stem else 0, dtype=np.uint64)
     a = 0

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from beatlog.llm import language_model, near_copies, packing, repeated_passages, toxicity
 from beatlog.llm.near_passages import find_near_passages
 from beatlog.llm.pieces import decode_pieces, encode_pieces
@@ -83,6 +84,16 @@ def test_repeats_agree_with_all_substrings(spark, texts, monkeypatch, crowd):
     assert cut.columns == table.columns and cut.count() == table.count()
 
 
+def test_repeated_runs_of_words_go_however_short_they_are(spark):
+    short = [w[:4] for w in words(400, 3)]
+    run, line = short[:53], short[60:110]  # 53 words in under 400 bytes, and 50 words, which are too few
+    texts = [words(9, 1) + run + words(60, 2), words(70, 3) + run, line + words(5, 4), words(5, 5) + line, short[200:255],
+             short[200:255], short[300:351] + ["between"] + short[300:351]]
+    cut = corpus_pipeline.without_repeats(spark, documents(spark, [*map(" ".join, texts), None, ""]), "").collect()
+    kept = [words(9, 1) + words(60, 2), words(70, 3), texts[2], texts[3], [], [], ["between"], [], []]
+    assert [(r.text or "").split() for r in sorted(cut, key=lambda r: r.doc_id)] == kept
+
+
 def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, texts):
     from sentencepiece import SentencePieceProcessor
     model = os.path.join(FOLDER, "piece_bpe_32k.model")
