@@ -63,7 +63,6 @@ def test_counts_words_with_typing_errors(spark):
 @pytest.mark.parametrize("part", [4096, 3])
 def test_groups_agree_with_all_pairs(spark, monkeypatch, part):
     monkeypatch.setattr(spellings, "PART_WORDS", part)  # with three, blocks are dealt into parts
-    monkeypatch.setattr(spellings, "TILE", 8)
     draw = random.Random(part)
     words = {"".join(draw.choices("abé", k=draw.randrange(5, 8))): draw.randrange(3, 60) for _ in range(500)}
     words |= {"x" * 6000: 9, "x" * 6001: 3, "x" * 5999 + "y": 20, "straße": 5, "strasse": 50, "lonely": 4}
