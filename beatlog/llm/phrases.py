@@ -95,36 +95,21 @@ def _stripes(size: int, prefix: np.ndarray, prefix_keys: np.ndarray, hot: np.nda
          pa.ListArray.from_arrays(bounds, pa.array(counts))], ["size", "prefix", "part", "next", "n"])
 
 
-def _pair_stripes(frequent: Broadcast, hot: np.ndarray):
-    def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(frequent.value, np.uint8)
-        for _, _, keys, places, follows in _texts_by_language(batches):
-            good = _has(bitmap, keys)[places]
-            at = np.flatnonzero(follows[:-1] & good[:-1] & good[1:])
-            yield from _stripes(2, places[at], keys, hot, places[at + 1], keys)
-
-    return stripes
+def _stripes_of(size: int, frequent: Broadcast, hot: np.ndarray):
+    """Stripes whose prefixes have ``size`` - 1 words; ``frequent`` tells the frequent phrases of that many words."""
 
-
-def _longer_stripes(frequent: Broadcast, hot: np.ndarray):
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(frequent.value, np.uint8)
         for _, _, keys, places, follows in _texts_by_language(batches):
-            own = keys[places]
-            good = follows.copy()  # a frequent pair begins here
-            good[:-1] &= _has(bitmap, _joined(own[:-1], own[1:]))
-            prefix_at, size = np.flatnonzero(good), 2
-            prefix = places[prefix_at] * len(keys) + places[np.minimum(prefix_at + 1, len(places) - 1)]
-            different, prefix = np.unique(prefix, return_inverse=True)
-            prefix_keys = _joined(*(keys[x] for x in np.divmod(different, len(keys))))
-            while size < 4:
-                more = good[prefix_at + size - 1]  # the last word of the prefix begins a frequent pair
-                prefix_at, prefix, size = prefix_at[more], prefix[more], size + 1
-                last = places[prefix_at + size - 1]
-                yield from _stripes(size, prefix, prefix_keys, hot, last, keys)
-                different, prefix = np.unique(prefix * len(keys) + last, return_inverse=True)
-                before, last = np.divmod(different, len(keys))
-                prefix_keys = _joined(prefix_keys[before], keys[last])
+            phrase, whole = keys[places], np.ones(len(places), dtype=bool)
+            for n in range(1, size - 1):  # the phrase of size - 1 words that begins at each place
+                whole = whole[:-1] & follows[n - 1:len(whole) + n - 2]
+                phrase = _joined(phrase[:-1], keys[places[n:]])
+            good = whole & _has(bitmap, phrase)
+            # A longer phrase can only be frequent if its words without the last and without the first are.
+            at = np.flatnonzero(good[:-1] & good[1:] & follows[:len(good) - 1])
+            prefix_keys, prefix = np.unique(phrase[at], return_inverse=True)
+            yield from _stripes(size, prefix, prefix_keys, hot, places[at + size - 1], keys)
 
     return stripes
 
@@ -176,11 +161,6 @@ def _hot_keys(frequent: DataFrame, total: int) -> np.ndarray:
     return np.array([r["key"] for r in found], dtype=np.int64).view(np.uint64)
 
 
-def _merged_stripes(texts: DataFrame, stripes, min_count: int) -> DataFrame:
-    return stored(texts.mapInArrow(stripes, _STRIPES).repartition("prefix", "part").sortWithinPartitions("prefix", "part")
-                  .mapInArrow(_merge(min_count), "size int, prefix long, next long, n long, key long"), "stripes")
-
-
 def _count_phrases(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
     """``lang, size, phrase, n`` of all phrases with ``min_count`` occurrences, and ``lang, n`` of all words."""
     counted = stored(texts.mapInArrow(_count_words, "lang string, phrase string, key long, n long")
@@ -189,14 +169,15 @@ def _count_phrases(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFra
     totals = counted.where("phrase is null").select("lang", "n")
     words = counted.where("phrase is not null")
     total = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    pairs = _merged_stripes(texts, _pair_stripes(_bitmap(words), _hot_keys(words, total)), min_count)
-    longer = _merged_stripes(texts, _longer_stripes(_bitmap(pairs), _hot_keys(pairs, total)), min_count)
-
     last = words.select(F.col("key").alias("next"), F.col("phrase").alias("last"))
     levels = [words.withColumn("size", F.lit(1))]
-    for size, stripes in ((2, pairs), (3, longer), (4, longer)):
-        before = levels[-1].select(F.col("key").alias("prefix"), "lang", F.col("phrase").alias("first"))
-        levels.append(stored(stripes.where(F.col("size") == size).join(before, "prefix").join(last, "next")
+    for size in (2, 3, 4):
+        shorter = levels[-1]
+        stripes = (texts.mapInArrow(_stripes_of(size, _bitmap(shorter), _hot_keys(shorter, total)), _STRIPES)
+                   .repartition("prefix", "part").sortWithinPartitions("prefix", "part")
+                   .mapInArrow(_merge(min_count), "size int, prefix long, next long, n long, key long"))
+        before = shorter.select(F.col("key").alias("prefix"), "lang", F.col("phrase").alias("first"))
+        levels.append(stored(stripes.join(before, "prefix").join(last, "next")
                              .select("lang", F.concat_ws(" ", "first", "last").alias("phrase"), "key", "n", "size"), "phrases"))
     return reduce(DataFrame.unionByName, levels).select("lang", "size", "phrase", "n"), totals
 
