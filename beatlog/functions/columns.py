@@ -108,6 +108,12 @@ def matches_any_token(c: Column, codes: Sequence[str]) -> Column:
     return F.coalesce(c.rlike(r"(?<![\p{L}\p{Nd}_])(?:" + alternatives + r")(?![\p{L}\p{Nd}_])"), F.lit(False))
 
 
+def matches_token(c: Column, code: Column) -> Column:
+    """True when the text of ``code`` stands in ``c`` without a letter, digit or underscore next to it."""
+    quoted = F.concat(F.lit(r"(?<![\p{L}\p{Nd}_])\Q"), F.replace(code, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{Nd}_])"))
+    return F.coalesce(F.regexp_like(c, quoted), F.lit(False))
+
+
 def word_tokens(c: Column) -> Column:
     """Runs of letters, digits and underscores in ``c``; NULL text gives none."""
     return F.array_remove(F.split(F.coalesce(c, F.lit("")), r"[^\p{L}\p{Nd}_]+"), "")

@@ -5,7 +5,8 @@ the sites that can be among the nearest ones of any point in it: those no
 farther from its centre than the k-th nearest, plus the cell's diagonal. Finer
 cells choose only from what their parent kept. Each point then meets the few
 sites of its own cell through an equality join, so the work for a point hardly
-depends on the number of sites, and no point is compared with all of them.
+depends on the number of sites, and no point is compared with all of them. The
+whole map is one cell as long as it has few sites.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlog.functions.geo import haversine_km
+from beatlog.sources.files import stored
+
+# A map with so many sites at most isn't divided.
+CELL_SITES = 64
 
 # Cell sides in degrees, each half of one before it or a smaller power of two.
 CELL_SIDES = (1.0, 1 / 32)
@@ -21,6 +26,9 @@ CELL_SIDES = (1.0, 1 / 32)
 # An upper bound of a cell's diagonal in km, for a side of one degree.
 DIAGONAL_KM = 158.0
 
+# Steps of a km (a hundredth of a millimetre each) within which distances count as equal when sites are compared.
+STEPS = 1e8
+
 # Most sites that one array of ``site_pairs`` holds; more sites take several arrays.
 MAX_SITES_PER_PASS = 20_000
 
@@ -71,6 +79,48 @@ def sites_by_cell(points: DataFrame, sites: DataFrame, k: int, lat: str, lon: st
     return near.groupBy("cell").agg(F.collect_list("site").alias("sites"))
 
 
+def _with_sites(points: DataFrame, sites: DataFrame, k: int, lat: str, lon: str, key: str, extra: tuple[str, ...],
+                sides: tuple[float, ...]) -> DataFrame:
+    """``points`` with the column ``_sites``: all sites that their cell keeps, or NULL without a place."""
+    if sites.limit(CELL_SITES + 1).count() <= CELL_SITES:
+        return points.crossJoin(F.broadcast(sites.agg(F.collect_list(_site_struct(key, extra)).alias("_sites"))))
+    points = stored(points, "points")  # the first of two reads is for the cells that hold points
+    found = sites_by_cell(points, sites, k, lat, lon, key, extra, sides)
+    found = found.select(F.col("cell.row").alias("_row"), F.col("cell.col").alias("_col"), F.col("sites").alias("_sites"))
+    cell = _cell(F.col(lat), F.col(lon), sides[-1])
+    return (points.withColumn("_row", cell["row"]).withColumn("_col", cell["col"])
+            .join(found, ["_row", "_col"], "left").drop("_row", "_col"))
+
+
+def near_sites(points: DataFrame, sites: DataFrame, k: int = 1, lat: str = "lat", lon: str = "lon",
+               key: str = "division", sides: tuple[float, ...] = CELL_SIDES) -> DataFrame:
+    """Every point, once for each site that can be among its ``k`` nearest, with ``site_key`` and ``km``.
+
+    ``sites`` comes from ``usable_sites``; without sites, each point has one row with NULLs.
+    """
+    site = F.col("_site")
+    return (_with_sites(points, sites, k, lat, lon, key, (), sides).withColumn("_site", F.explode_outer("_sites"))
+            .select(*points.columns, site["key"].alias("site_key"),
+                    haversine_km(F.col(lat), F.col(lon), site["lat"], site["lon"]).alias("km")))
+
+
+def nearest_by(points: DataFrame, sites: DataFrame, by: list[str], lat: str = "lat", lon: str = "lon",
+               key: str = "division") -> DataFrame:
+    """For each group of points with equal ``by``: the nearest site of any of them, as ``(*by, key, km)``.
+
+    Equal distances go to the smaller key. Groups without a place have no row.
+    Sites are numbered by key, so that distance and number make one number, whose
+    minimum is combined by hashing in every task before the shuffle.
+    """
+    numbered = sites.select(key).distinct().withColumn("number", F.row_number().over(Window.orderBy(key)))
+    placed = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    near = near_sites(placed, sites.join(numbered, key), 1, lat, lon, "number")
+    count = F.lit(1 << 22)  # a distance on earth in steps, times this, still fits into 64 bits
+    best = (near.groupBy(*by).agg(F.min(F.floor(F.col("km") * STEPS) * count + F.col("site_key")).alias("best"), F.min("km").alias("km"))
+            .withColumn("number", F.pmod("best", count)))
+    return best.join(numbered, "number").select(*by, key, "km")
+
+
 def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int, lat: str = "lat", lon: str = "lon",
                        key: str = "division", extra: tuple[str, ...] = (), out: str = "nearest",
                        sides: tuple[float, ...] = CELL_SIDES) -> DataFrame:
@@ -78,23 +128,18 @@ def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int, lat: str = "
 
     ``sites`` comes from ``usable_sites``. Equal distances go to the smaller
     key (binary order). With fewer than ``k`` sites the array holds them all;
-    points with a NULL coordinate, or no site at all, get NULL. ``points`` is
-    read twice, the first time for its coordinates only. Dense sites want
-    finer ``sides``.
+    points with a NULL coordinate, or no site at all, get NULL. For a minimum
+    over many points, ``nearest_by`` is faster. Dense sites want finer ``sides``.
     """
     def candidate(s: Column) -> Column:
         return F.struct(haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"),
                         s["key"].alias("key"), *[s[e].alias(e) for e in extra])
 
-    found = sites_by_cell(points, sites, k, lat, lon, key, extra, sides)
-    found = found.select(F.col("cell.row").alias("_row"), F.col("cell.col").alias("_col"), F.col("sites").alias("_sites"))
-    cell = _cell(F.col(lat), F.col(lon), sides[-1])
     nearest = F.transform("_sites", candidate)
     nearest = F.array(F.array_min(nearest)) if k == 1 else F.slice(F.array_sort(nearest), 1, k)
-    return (points.withColumn("_row", cell["row"]).withColumn("_col", cell["col"])
-            .join(found, ["_row", "_col"], "left")
-            .withColumn(out, F.when(F.col("_sites").isNotNull(), nearest))
-            .drop("_row", "_col", "_sites"))
+    placed = F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.size("_sites") > 0)
+    return (_with_sites(points, sites, k, lat, lon, key, extra, sides)
+            .withColumn(out, F.when(placed, nearest)).drop("_sites"))
 
 
 def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -103,30 +148,6 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     return with_nearest_sites(points, sites, 1, lat, lon, key, extra, out).withColumn(out, F.get(out, 0))
 
 
-def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_match: str,
-                                   site_match: str, lat: str = "lat", lon: str = "lon",
-                                   key: str = "division", nearest: str = "nearest",
-                                   matching: str = "matching") -> DataFrame:
-    """Add the nearest site and the site whose ``site_match`` equals the point's ``point_match``.
-
-    ``nearest`` is ``struct(km, key, <site_match>)`` and ``matching`` is
-    ``struct(km)``, both by the same formula, so "is the matching site the
-    nearest?" compares identical numbers. Of several matching sites, the one
-    with the smallest key counts, then the nearer one. ``matching`` is NULL
-    when no usable site matches. ``sites`` comes from
-    ``usable_sites(..., extra=(site_match,))``.
-    """
-    own = (sites.where(F.col(site_match).isNotNull())
-           .groupBy(F.col(site_match).alias("_match"))
-           .agg(F.collect_set(_site_struct(key, ())).alias("_own")))
-    pick = F.array_min(F.transform("_own", lambda s: F.struct(
-        s["key"].alias("key"), haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"))))
-    both = with_nearest_site(points, sites, lat, lon, key, (site_match,), nearest)
-    return (both.join(own, F.col(point_match) == F.col("_match"), "left")
-            .withColumn(matching, F.when(pick["km"].isNotNull(), F.struct(pick["km"].alias("km"))))
-            .drop("_match", "_own"))
-
-
 def _site_arrays(sites: DataFrame, key: str, extra: tuple[str, ...],
                  max_sites_per_pass: int, n: int | None = None) -> list[Column]:
     """Scalar-subquery arrays of the sites, each at most ``max_sites_per_pass`` long."""

@@ -27,6 +27,7 @@ from beatlog.plans.clearance import (
     weapon_type_counts,
     yearly_area_rate_lists,
 )
+from beatlog.plans.delivered_files import ingest_undeclared_files, load_headerless_files
 from beatlog.plans.extracts import (
     amended_status_reports,
     crime_exact_dedup,
@@ -60,6 +61,7 @@ from beatlog.plans.mo_codes import (
     mo_code_pairs,
     top_mo_codes_per_area,
     unknown_mo_codes,
+    unrecorded_weapons,
     weapon_code_set,
 )
 from beatlog.plans.models import clearance_classifier, offence_from_mo_codes

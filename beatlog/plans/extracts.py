@@ -47,7 +47,7 @@ def _raw_table(spark: SparkSession, path: str) -> DataFrame:
         return parse_code_lines(read_text_lines(spark, path), lower=False)
     if not path.endswith(".csv"):
         raise ValueError(f"neither .csv nor .txt: {path}")
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, line_breaks=False)
     text = text.toDF(*[c.strip().lower().replace(" ", "_") for c in text.columns])
     types = {c: kind for kind, columns in RAW_TYPES.items() for c in columns}
     return text.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in text.columns])
@@ -59,11 +59,12 @@ def ingest_raw_files(spark: SparkSession, files: dict[str, str], out: str | None
     ``files`` maps each source of ``CATALOG`` to its path, whose extension
     chooses the reader. Headers become column names: trimmed, lower-cased, with
     underscores for spaces. Codes and ZIP codes stay text. Earlier output is
-    replaced. The rows of both extracts come back with their ``era``.
+    replaced. The rows of both extracts come back with their ``era``. Quoted
+    values can't hold line breaks, so that many tasks share a large file.
     """
     target = (out or run_folder(spark, "ingest_raw_files")).rstrip("/")
-    for name in CATALOG:
-        write_parquet(_raw_table(spark, files[name]), f"{target}/{name}.parquet")
+    with ThreadPoolExecutor(max_workers=len(CATALOG)) as pool:  # small files are converted beside the large ones
+        list(pool.map(lambda name: write_parquet(_raw_table(spark, files[name]), f"{target}/{name}.parquet"), CATALOG))
     return incidents(spark, target, era=True)
 
 

@@ -8,10 +8,13 @@ adds at most one to a code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlog.functions import loose_year, mo_tokens
+from beatlog.functions.columns import matches_any_token, matches_token
 from beatlog.operators.codes import dictionary_codes, exploded_tokens, parse_code_lines, weapon_codes
 from beatlog.operators.graph import connected_components
 from beatlog.sources import incidents, mo_lines
@@ -121,3 +124,21 @@ def approx_mo_heavy_hitters(spark: SparkSession, base: str, min_share: float = 0
             .withColumn("share", F.col("n") / total)
             .where(F.col("code").isNotNull() & (F.col("share") >= min_share))
             .select("code", "share"))
+
+
+def unrecorded_weapons(spark: SparkSession, base: str, codes: Sequence[str] | None = None) -> DataFrame:
+    """Report numbers whose MO codes speak of a weapon although none of their rows records one, with these codes.
+
+    ``codes`` replaces the weapon codes of the dictionary. A code counts where its
+    whole text stands in the MO codes without a letter, digit or underscore next
+    to it. One pattern of all codes finds the few rows to look at more closely.
+    """
+    if codes is None:
+        codes = [r["code"] for r in weapon_code_set(spark, base).collect()]  # a dictionary made by hand
+    text = F.col("mocodes")
+    known = F.array(*map(F.lit, sorted(set(codes)))).cast("array<string>")
+    found = F.filter(known, lambda code: matches_token(text, code))
+    hits = F.when(matches_any_token(text, codes), found)
+    rows = incidents(spark, base).select("dr_no", F.col("weapon_used_cd").isNotNull().alias("recorded"), F.explode_outer(hits).alias("code"))
+    return (rows.groupBy("dr_no").agg(F.array_sort(F.collect_set("code")).alias("codes"), F.max("recorded").alias("recorded"))
+            .where(~F.col("recorded") & (F.size("codes") > 0)).select("dr_no", "codes"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlog.functions import (
     distance_udf,
+    haversine_km,
     haversine_py,
     is_located,
     loose_date,
@@ -27,11 +28,11 @@ from beatlog.functions import (
 from beatlog.operators.codes import code_semi_join, weapon_codes, with_code_match
 from beatlog.operators.kmeans import seeded_kmeans
 from beatlog.operators.nearest import (
+    near_sites,
+    nearest_by,
     nearest_per_key,
     site_pairs,
     usable_sites,
-    with_nearest_and_matching_site,
-    with_nearest_site,
 )
 from beatlog.plans._sinks import csv_round_trip
 from beatlog.sources import incidents, mo_lines, stations
@@ -77,8 +78,7 @@ def station_distance_udf(spark: SparkSession, base: str,
 
 def _nearest_per_report(spark: SparkSession, base: str) -> DataFrame:
     points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("dr_no", "lat", "lon")
-    nearest = nearest_per_key(with_nearest_site(points, usable_sites(stations(spark, base))), "dr_no")
-    return nearest.select("dr_no", F.col("nearest.key").alias("division"), F.col("nearest.km").alias("km"))
+    return nearest_by(points, usable_sites(stations(spark, base)), ["dr_no"])
 
 
 def nearest_station_all(spark: SparkSession, base: str) -> DataFrame:
@@ -94,14 +94,14 @@ def _weapon_nearest_per_report(spark: SparkSession, base: str) -> DataFrame:
     points = (_located_weapon_points(spark, base)
               .where(is_located(F.col("lat"), F.col("lon")))
               .select("dr_no", "lat", "lon"))
-    return nearest_per_key(with_nearest_site(points, usable_sites(stations(spark, base))), "dr_no")
+    return nearest_by(points, usable_sites(stations(spark, base)), ["dr_no"])
 
 
 def weapon_station_load(spark: SparkSession, base: str) -> DataFrame:
     """Per station: mean km and number of weapon report numbers it is nearest to, busiest first."""
     return (_weapon_nearest_per_report(spark, base)
-            .groupBy(F.col("nearest.key").alias("division"))
-            .agg(F.avg("nearest.km").alias("average_crime_distance"),
+            .groupBy("division")
+            .agg(F.avg("km").alias("average_crime_distance"),
                  F.count(F.lit(1)).alias("incident_count"))
             .orderBy(F.desc("incident_count"), "division"))
 
@@ -112,10 +112,10 @@ def weapon_nearest_station(spark: SparkSession, base: str, out: str | None = Non
                           order=[F.desc("incident_count"), F.col("division")])
 
 
-def _nearest_pick(near: DataFrame, *then: str) -> DataFrame:
-    """Per report number, ``pick``: the smallest (km, division, ``then``) of its rows that have a nearest station."""
-    pick = F.struct(F.col("nearest.km").alias("km"), F.col("nearest.key").alias("division"), *then)
-    return nearest_per_key(near.select("dr_no", F.when(F.col("nearest.km").isNotNull(), pick).alias("pick")), "dr_no", "pick")
+def _nearest_pick(spark: SparkSession, base: str, points: DataFrame, *then: str) -> DataFrame:
+    """Per report number, ``pick``: the smallest (km, division, ``then``) of its located rows."""
+    near = nearest_by(points, usable_sites(stations(spark, base)), ["dr_no", *then])
+    return nearest_per_key(near.select("dr_no", F.struct("km", "division", *then).alias("pick")), "dr_no", "pick")
 
 
 def station_weapon_load_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -127,8 +127,7 @@ def station_weapon_load_by_year(spark: SparkSession, base: str) -> DataFrame:
     points = (_located_weapon_points(spark, base)
               .where(is_located(F.col("lat"), F.col("lon")))
               .select("dr_no", "lat", "lon", loose_date(F.col("date_occ")).alias("occ_date"), "time_occ"))
-    near = with_nearest_site(points, usable_sites(stations(spark, base)))
-    best = _nearest_pick(near, "occ_date", "time_occ")
+    best = _nearest_pick(spark, base, points, "occ_date", "time_occ")
     return (best.groupBy(F.col("pick.division").alias("division"), F.year("pick.occ_date").alias("occ_year"))
             .agg(F.count(F.lit(1)).alias("incidents"), F.avg("pick.km").alias("mean_km")))
 
@@ -140,7 +139,7 @@ def station_hourly_load(spark: SparkSession, base: str) -> DataFrame:
     the smaller division, then to the smaller ``time_occ``, which gives the hour.
     """
     points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("dr_no", "lat", "lon", "time_occ")
-    best = _nearest_pick(with_nearest_site(points, usable_sites(stations(spark, base))), "time_occ")
+    best = _nearest_pick(spark, base, points, "time_occ")
     return (best.groupBy(F.col("pick.division").alias("division"), F.floor(F.col("pick.time_occ") / 100).cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("reports"), F.avg("pick.km").alias("mean_km")))
 
@@ -156,6 +155,23 @@ def station_distance_bands(spark: SparkSession, base: str) -> DataFrame:
     return nearest.groupBy("division", band.alias("band")).agg(F.count(F.lit(1)).alias("incidents"))
 
 
+def _own_station(points: DataFrame, sites: DataFrame, *by: str) -> DataFrame:
+    """Points counted by ``by`` and place, with the km to the station of their area and to the nearest one.
+
+    Columns: ``*by, n, own_km, nearest_km``. An area's station is the one whose
+    ``prec`` equals it; of several, the one with the smallest name counts.
+    ``own_km`` is NULL for an area without a station that has coordinates.
+    """
+    place = [*by, "lat", "lon", "n"]
+    near = (near_sites(points.groupBy(*place[:-1]).agg(F.count(F.lit(1)).alias("n")), sites)
+            .groupBy(*place).agg(F.min("km").alias("nearest_km")))
+    first = F.rank().over(Window.partitionBy("prec").orderBy("division"))
+    own = (sites.where(F.col("prec").isNotNull()).withColumn("nth", first).where(F.col("nth") == 1)
+           .select(F.col("prec").alias("area"), "site_lat", "site_lon"))
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
+    return near.join(own, "area", "left").groupBy(*place, "nearest_km").agg(F.min(km).alias("own_km"))
+
+
 def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
     """Per area: located reports, their mean km to the area's own station, and how often it is nearest.
 
@@ -164,12 +180,11 @@ def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
     """
     points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("area", "lat", "lon")
     sites = usable_sites(stations(spark, base), extra=("prec",))
-    both = with_nearest_and_matching_site(points, sites, point_match="area", site_match="prec")
-    own_km = F.col("matching.km")
-    return (both.groupBy("area")
-            .agg(F.count(F.lit(1)).alias("located_reports"),
-                 F.avg(own_km).alias("own_station_km"),
-                 F.count_if(own_km <= F.col("nearest.km")).alias("own_is_nearest")))
+    n, own_km = F.col("n"), F.col("own_km")
+    return (_own_station(points, sites, "area").groupBy("area")
+            .agg(F.sum(n).alias("located_reports"),
+                 safe_ratio(F.sum(own_km * n), F.sum(F.when(own_km.isNotNull(), n))).alias("own_station_km"),
+                 F.sum(F.when(own_km <= F.col("nearest_km"), n).otherwise(0)).alias("own_is_nearest")))
 
 
 def station_catchment_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -182,12 +197,9 @@ def station_catchment_overlap(spark: SparkSession, base: str) -> DataFrame:
     points = (incidents(spark, base).where(is_located(F.col("lat"), F.col("lon")))
               .select("area", loose_year(F.col("date_rptd")).alias("year"), "lat", "lon"))
     sites = usable_sites(stations(spark, base), extra=("prec",))
-    both = with_nearest_and_matching_site(points, sites, point_match="area", site_match="prec")
-    own_km = F.col("matching.km")
-    counts = (both.groupBy("area", "year")
-              .agg(F.count_if(own_km.isNotNull()).alias("reports"),
-                   F.count_if(own_km > F.col("nearest.km")).alias("nearer_other"))
-              .where(F.col("reports") > 0))
+    n, own_km = F.col("n"), F.col("own_km")
+    counts = (_own_station(points, sites, "area", "year").where(own_km.isNotNull()).groupBy("area", "year")
+              .agg(F.sum(n).alias("reports"), F.sum(F.when(own_km > F.col("nearest_km"), n).otherwise(0)).alias("nearer_other")))
     served = sites.select(F.col("prec").alias("area"), "division").where(F.col("area").isNotNull())
     return (counts.join(served, "area")
             .select("division", "year", "reports", "nearer_other",

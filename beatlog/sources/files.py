@@ -85,16 +85,17 @@ def write_csv_single(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-                  infer: bool = False, sep: str = ",", header: bool = True) -> DataFrame:
+                  infer: bool = False, sep: str = ",", header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read delimited text files.
 
     By default the files have a header and every column is text. ``schema``
     declares the columns instead (required for headerless files such as a
     space-delimited code list); ``infer=True`` samples the data for types,
     which costs an extra pass and turns codes like ``0416`` into numbers, so
-    declare ZIP codes and codes as strings.
+    declare ZIP codes and codes as strings. Without ``line_breaks`` in quoted
+    values, many tasks can share one large file; with them, one task reads it.
     """
-    reader = spark.read.options(**_CSV_READ).option("header", str(header).lower()).option("sep", sep)
+    reader = spark.read.options(**_CSV_READ).option("header", str(header).lower()).option("sep", sep).option("multiLine", str(line_breaks).lower())
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

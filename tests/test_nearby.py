@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beatlog import plans
 from beatlog.functions import is_located, loose_date
 from beatlog.operators.nearest import with_nearest_sites
-from beatlog.sources import incidents
+from beatlog.sources import INCIDENT_TABLES, incidents, read_table
 from tests.conftest import data_dir
 
 
@@ -44,6 +44,28 @@ def test_nearest_sites_equal_brute_force_at_every_size(spark, count, k):
         assert [(n.km, n.key) for n in row.nearest] == sorted((n.km, n.key) for n in row.nearest)
 
 
+def test_nearest_cameras_equal_brute_force(spark, scratch_dir):
+    read_table(spark, data_dir("odd"), "street_cameras").limit(500).write.parquet(f"{scratch_dir}/street_cameras.parquet")
+    for name in INCIDENT_TABLES:
+        read_table(spark, data_dir("odd"), name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    base = scratch_dir
+    cameras = read_table(spark, base, "street_cameras").where("x is not null and y is not null").toPandas()
+    rows = (incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("dr_no", "lat", "lon").distinct().toPandas())
+    found = defaultdict(list)
+    for r in plans.nearest_cameras(spark, base).orderBy("dr_no", "rank").collect():
+        found[r.dr_no].append(r)
+        assert r["rank"] == len(found[r.dr_no])
+    assert set(found) == set(rows.dr_no)
+    y, x, ids = (cameras[c].to_numpy() for c in ("y", "x", "camera_id"))
+    for dr_no, places in rows.groupby("dr_no"):
+        distances = np.min([km(lat, lon, y, x) for lat, lon in zip(places.lat, places.lon)], axis=0)
+        best = np.argpartition(distances, 3)[:4]
+        best = best[np.argsort(distances[best])]
+        assert [r.km for r in found[dr_no]] == pytest.approx(distances[best[:3]].tolist(), abs=1e-5)
+        if distances[best[3]] - distances[best[2]] > 1e-5:  # else any of several may be the third
+            assert {r.camera_id for r in found[dr_no]} == set(ids[best[:3]].tolist())
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_series_are_the_chains_of_near_reports(spark, folder):
     base = data_dir(folder)
