@@ -312,7 +312,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keyed(documents: DataFrame, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return documents.select("*", text.alias("_text"), F.xxhash64(text).alias("_key"),
+    return documents.select(F.struct("*").alias("_row"), text.alias("_text"), F.xxhash64(text).alias("_key"),
                             F.octet_length(text).cast("long").alias("_bytes"))
 
 
@@ -354,25 +354,28 @@ def _copied(keyed: DataFrame, length: int, words: int | None = None) -> DataFram
 
 
 def find_repeats(documents: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for each row of ``documents``.
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text`` for each row of ``documents``.
 
     Every byte covered by a string of ``length`` UTF-8 bytes that also starts
     anywhere else, in the same text or another one, counts as removed; runs of
     such bytes are spans. Strings never reach over the end of a text. A repeated
     row counts as another text. Null is the empty text, of which nothing is
-    removed. Other columns are ignored; no documents give no rows.
+    removed. In ``kept_text``, a character of which only some bytes are left goes
+    too. Other columns are ignored; no documents give no rows.
     """
-    keyed = _keyed(documents, text_col)
-    cut = _cut_texts(keyed, length).drop("kept").join(_copied(keyed, length), ["key", "n_bytes"], "full_outer")
+    keyed = _keyed(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    cut = _cut_texts(keyed, length).join(_copied(keyed, length), ["key", "n_bytes"], "full_outer")
     whole = F.col("copies").isNotNull()
     found = cut.select("key", "n_bytes", F.when(whole, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
                        F.when(whole, 1).otherwise(F.col("n_spans")).alias("n_spans"),
-                       F.when(whole, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"))
-    rows = keyed.select(F.col(id_col).alias("doc_id"), F.col("_key").alias("key"), F.col("_bytes").alias("n_bytes"),
+                       F.when(whole, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
+                       F.when(whole, "").otherwise(F.col("kept")).alias("kept"))
+    rows = keyed.select(F.col("_row.id").alias("doc_id"), "_text", F.col("_key").alias("key"), F.col("_bytes").alias("n_bytes"),
                         F.sha2("_text", 256).alias("sha"))
     return rows.join(found, ["key", "n_bytes"], "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", "sha").alias("kept_sha256"))
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", "sha").alias("kept_sha256"),
+        F.coalesce("kept", "_text").alias("kept_text"))
 
 
 def drop_repeats(documents: DataFrame, length: int = 400, text_col: str = "text", words: int | None = None) -> DataFrame:
@@ -387,8 +390,8 @@ def drop_repeats(documents: DataFrame, length: int = 400, text_col: str = "text"
     copied = _copied(keyed, length, words).select(F.col("key").alias("_k"), F.col("n_bytes").alias("_n"), F.lit("").alias("_none"))
     changed = cut.join(copied, ["_k", "_n"], "full_outer").select("_k", "_n", F.coalesce("_none", "_kept").alias("_kept"))
     joined = keyed.join(changed, (F.col("_key") == F.col("_k")) & (F.col("_bytes") == F.col("_n")), "left")
-    return joined.select(*[F.coalesce("_kept", F.col(f"`{c}`")).alias(c) if c == text_col else F.col(f"`{c}`")
-                           for c in documents.columns])
+    row = F.col("_row")
+    return joined.select(*[F.coalesce("_kept", row[c]).alias(c) if c == text_col else row[c].alias(c) for c in documents.columns])
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -77,8 +77,8 @@ def test_repeats_agree_with_all_substrings(spark, texts, monkeypatch, crowd):
                 gone[i:i + length] = True
         kept = bytes(x for x, g in zip(b, gone) if not g)
         expected.append((n, len(b), int(gone.sum()), int((gone[:-1] & ~np.append(False, gone[:-2])).sum()),
-                         hashlib.sha256(kept).hexdigest()))
-    table = documents(spark, [b.decode() for b in encoded])
+                         hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+    table = documents(spark, [b.decode() for b in encoded]).withColumns({"_key": F.lit(1), "_text": F.lit("clash"), "_bytes": F.lit(2)})
     assert sorted(map(tuple, repeated_passages.find_repeats(table, length).collect())) == expected
     cut = repeated_passages.drop_repeats(table, length)
     assert cut.columns == table.columns and cut.count() == table.count()
