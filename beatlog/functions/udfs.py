@@ -10,13 +10,17 @@ is needed: they stay in whole-stage codegen.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Different arguments whose distances a task remembers.
+REMEMBERED = 1 << 17
+
 
 def _ship_by_value(fn: Callable) -> None:
     # Python workers may not have this package on their path, so rules
@@ -40,18 +44,17 @@ def distance_udf(rule: Callable[[float, float, float, float], float | None]
                  ) -> Callable[[Column, Column, Column, Column], Column]:
     """A Column function applying ``rule(lat1, lon1, lat2, lon2)`` to four double columns.
 
-    A row with any NULL input gives NULL without calling the rule.
+    A row with any NULL input gives NULL without calling the rule. A task asks
+    the rule once for arguments that it has seen lately, so reports from one
+    address cost one call; the rule must depend on nothing but its arguments.
     """
     _ship_by_value(rule)
 
-    def apply(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-        out = []
-        for a, b, c, d in zip(lat1, lon1, lat2, lon2):
-            if pd.isna(a) or pd.isna(b) or pd.isna(c) or pd.isna(d):
-                out.append(None)
-            else:
-                value = rule(float(a), float(b), float(c), float(d))
-                out.append(None if value is None else float(value))
-        return pd.Series(out, dtype="float64")
+    def apply(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = lru_cache(maxsize=REMEMBERED)(rule)
+        for places in batches:
+            given = ~pd.concat(places, axis=1).isna().any(axis=1)
+            yield pd.Series([known(*x) if ok else None for ok, x in zip(given, zip(*(p.tolist() for p in places)))],
+                            dtype="float64")
 
     return F.pandas_udf(apply, "double")

@@ -1,10 +1,9 @@
 """MO code dictionary parsing and code matching.
 
 The dictionary is a text file of ``<code> <description>`` lines. Incidents
-carry their MO codes as one string. Matching a code set against that string
-is done per row with array functions when the code set is small enough to ship
-to every task (checked by count), and with a shuffle join on the distinct code
-strings otherwise.
+carry their MO codes as one string, and few different strings stand for many
+incidents. A code set is therefore matched through an index from each code to
+the distinct strings that hold it, and the strings found are joined back.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from pyspark.sql import functions as F
 
 from beatlog.functions.columns import WEAPON_WORDS, contains_any, word_tokens
 
-# Most codes shipped to every task as one array.
-MAX_CODES_PER_TASK = 100_000
-
 
 def parse_code_lines(lines: DataFrame, value: str = "value", lower: bool = True) -> DataFrame:
     """Split dictionary lines at the first space into ``(code, description)``.
@@ -50,40 +46,30 @@ def weapon_codes(lines: DataFrame, words: Sequence[str] = WEAPON_WORDS, value: s
     return parsed.where(contains_any(F.col("description"), list(words))).select("code").distinct()
 
 
+def texts_with_codes(facts: DataFrame, codes: DataFrame, column: str = "mocodes", tokens=word_tokens) -> DataFrame:
+    """The distinct texts of ``column``, as ``code_text``, of which a whole token equals one of ``codes.code``."""
+    index = (facts.select(F.col(column).alias("code_text")).where(F.col("code_text").isNotNull()).distinct()
+             .select("code_text", F.explode(tokens(F.col("code_text"))).alias("code")))
+    return index.join(codes.select("code"), "code", "left_semi").select("code_text").distinct()
+
+
 def with_code_match(facts: DataFrame, codes: DataFrame, column: str = "mocodes",
-                    out: str = "code_match", tokens=word_tokens,
-                    max_codes: int = MAX_CODES_PER_TASK) -> DataFrame:
+                    out: str = "code_match", tokens=word_tokens) -> DataFrame:
     """Add boolean ``out``: does a whole token of ``column`` equal one of ``codes.code``?
 
-    NULL text never matches; an empty code set matches nothing. For a code set
-    within ``max_codes`` the set travels once as a scalar subquery and each row
-    is tested on its own (no shuffle). A larger set is matched by exploding the
-    distinct code strings and joining them with the codes on equality; rows
-    without text stay out of that join.
+    NULL text never matches; an empty code set matches nothing. Rows without
+    text stay out of the join, so they don't meet in one task.
     """
-    n = codes.count()
-    if n == 0:
-        return facts.withColumn(out, F.lit(False))
-    if n <= max_codes:
-        code_set = codes.agg(F.collect_set("code")).scalar()
-        return (facts.withColumn("_codes", code_set)
-                .withColumn(out, F.coalesce(F.arrays_overlap(tokens(F.col(column)), F.col("_codes")),
-                                            F.lit(False)))
-                .drop("_codes"))
-    strings = facts.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    matching = (strings.select("_text", F.explode(tokens(F.col("_text"))).alias("code"))
-                .join(codes.select("code").distinct(), "code", "left_semi")
-                .select("_text").distinct()
-                .withColumn("_hit", F.lit(True)))
-    matched = (facts.where(F.col(column).isNotNull()).join(matching, F.col(column) == F.col("_text"), "left")
-               .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False)))
-               .drop("_text", "_hit"))
+    found = texts_with_codes(facts, codes, column, tokens)
+    matched = (facts.where(F.col(column).isNotNull()).join(found, F.col(column) == F.col("code_text"), "left")
+               .withColumn(out, F.col("code_text").isNotNull()).drop("code_text"))
     return matched.unionByName(facts.where(F.col(column).isNull()).withColumn(out, F.lit(False)))
 
 
 def code_semi_join(facts: DataFrame, codes: DataFrame, column: str = "mocodes") -> DataFrame:
     """Rows of ``facts`` with at least one whole-token code in ``codes``, each kept once."""
-    return with_code_match(facts, codes, column, "_match").where("_match").drop("_match")
+    found = texts_with_codes(facts, codes, column)
+    return facts.where(F.col(column).isNotNull()).join(found, F.col(column) == F.col("code_text"), "left_semi")
 
 
 def exploded_tokens(facts: DataFrame, column: str, keep: Sequence[str | Column], tokens) -> DataFrame:

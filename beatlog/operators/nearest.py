@@ -83,7 +83,7 @@ def _with_sites(points: DataFrame, sites: DataFrame, k: int, lat: str, lon: str,
                 sides: tuple[float, ...]) -> DataFrame:
     """``points`` with the column ``_sites``: all sites that their cell keeps, or NULL without a place."""
     if sites.limit(CELL_SITES + 1).count() <= CELL_SITES:
-        return points.crossJoin(F.broadcast(sites.agg(F.collect_list(_site_struct(key, extra)).alias("_sites"))))
+        return points.withColumn("_sites", sites.agg(F.collect_list(_site_struct(key, extra))).scalar())
     points = stored(points, "points")  # the first of two reads is for the cells that hold points
     found = sites_by_cell(points, sites, k, lat, lon, key, extra, sides)
     found = found.select(F.col("cell.row").alias("_row"), F.col("cell.col").alias("_col"), F.col("sites").alias("_sites"))

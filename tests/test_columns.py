@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from beatlog.functions import (
     age_band,
+    distance_udf,
     haversine_km,
     haversine_py,
     is_located,
@@ -111,8 +113,25 @@ def test_code_semi_join_whole_tokens(spark):
     codes = spark.createDataFrame([("0416",)], "code string")
     assert sorted(r[0] for r in code_semi_join(facts, codes).collect()) == [1, 2, 3]
     assert code_semi_join(facts, codes.where(F.lit(False))).count() == 0
-    shipped, joined = (with_code_match(facts, codes, max_codes=n).select("id", "code_match").collect() for n in (1, 0))
-    assert sorted(shipped) == sorted(joined)
+    marked = {r["id"]: r["code_match"] for r in with_code_match(facts, codes).collect()}
+    assert marked == {1: True, 2: True, 3: True, 4: False, 5: False}
+    assert not any(r["code_match"] for r in with_code_match(facts, codes.where(F.lit(False))).collect())
+
+
+def test_distance_rule_runs_once_for_repeated_places(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "calls")
+
+    def rule(a, b, c, d):
+        with open(log, "a") as calls:
+            calls.write("call\n")
+        return None if a == 2.0 else a + b + c + d
+
+    rows = [(1.0, 1.0), (1.0, 1.0), (2.0, 1.0), (None, 1.0)] * 50
+    places = spark.createDataFrame(rows, "a double, b double").coalesce(1)
+    found = places.select(distance_udf(rule)("a", "b", "b", "b").alias("km")).collect()
+    assert [r["km"] for r in found] == [4.0, 4.0, None, None] * 50
+    with open(log) as calls:
+        assert len(calls.readlines()) == 2
 
 
 def test_nearest_site_ties_and_nulls(spark):
