@@ -38,3 +38,20 @@ def test_agrees_with_brute_force(spark, monkeypatch, n, lists):
 def test_no_vectors_give_no_rows(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k.nearest_vectors(empty, F.col("vec_id") % 5 == 0).collect() == []
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("size", [1e5, 1e7, 1e30, 1e200])
+def test_large_components_are_ranked_exactly(spark, monkeypatch, ansi, size):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", 7)
+    monkeypatch.setattr(top_k, "MERGE_LISTS", 2)
+    random.seed(5)
+    rows = [(i, [random.choice([-size, 1.0, 0.5, size, size * (1 + 2 ** -40)]) for _ in range(3)]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        found = sorted(map(tuple, top_k.nearest_vectors(table, F.col("vec_id") % 5 == 0).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert found == [(q, n, i, max(-2 ** 63, min(2 ** 63 - 1, s))) for q, n, i, s in brute(rows, 5)]
