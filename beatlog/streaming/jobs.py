@@ -12,6 +12,9 @@ checkpoint folder, and writes to a sink that tolerates replays:
 * a feed that needs joins within its batch writes one folder for each batch,
   which a replay replaces.
 
+What a stream remembers lies in the RocksDB state store, on disk, so that it
+may outgrow the executors' memory.
+
 The ``(spark, base)`` forms run every job to completion with an
 ``availableNow`` trigger and return the sink's rows; the same functions take
 ``checkpoint`` and ``out`` folders to resume a stream where it stopped, and a
@@ -73,6 +76,17 @@ def _folders(spark: SparkSession, name: str, checkpoint: str | None, out: str |
     return checkpoint or f"{run}/checkpoint", out or f"{run}/output"
 
 
+def _started(spark: SparkSession, writer):
+    """The started query, with its state in RocksDB; a resumed query keeps the store that it began with."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -96,8 +110,8 @@ def run_running_counts(spark: SparkSession, counts: DataFrame, name: str, checkp
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint).queryName(f"{name}_{abs(hash(checkpoint))}"))
     if not available_now:
-        return writer.start()
-    _run(writer.trigger(availableNow=True).start())
+        return _started(spark, writer)
+    _run(_started(spark, writer.trigger(availableNow=True)))
     return spark.read.parquet(out)
 
 
@@ -108,8 +122,8 @@ def run_feed(spark: SparkSession, rows: DataFrame, name: str, checkpoint: str |
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
     if not available_now:
-        return writer.start()
-    _run(writer.trigger(availableNow=True).start())
+        return _started(spark, writer)
+    _run(_started(spark, writer.trigger(availableNow=True)))
     return spark.read.schema(rows.schema).parquet(out)
 
 
@@ -123,8 +137,8 @@ def run_batch_feed(spark: SparkSession, rows: DataFrame, change: Callable[[DataF
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if not available_now:
-        return writer.start()
-    _run(writer.trigger(availableNow=True).start())
+        return _started(spark, writer)
+    _run(_started(spark, writer.trigger(availableNow=True)))
     return spark.read.parquet(out).drop("batch")
 
 
@@ -156,11 +170,7 @@ def timely_count_stream(stream: DataFrame, max_delay_days: int = 30) -> DataFram
 
 
 def first_report_stream(stream: DataFrame) -> DataFrame:
-    """Each report number once: the first row to arrive with it.
-
-    Deduplication state holds every number seen; a large deployment should
-    run it on the RocksDB state store.
-    """
+    """Each report number once: the first row to arrive with it. The state holds every number seen."""
     return stream.dropDuplicates(["dr_no"]).select("dr_no", "area", "crm_cd", "status")
 
 
@@ -238,9 +248,9 @@ def stream_unsolved_board(spark: SparkSession, base: str, checkpoint: str | None
                           max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Reports and unsolved reports per area, kept current while reports and status changes arrive in any order.
 
-    The state holds, for each report number, its areas and its latest status;
-    a large deployment should keep it in the RocksDB state store. Each
-    micro-batch replaces the small table of areas at ``out``.
+    The state holds, for each report number, its areas and its latest status.
+    Each micro-batch counts all of them and replaces the small table of areas
+    at ``out``.
     """
     reports = incident_stream(spark, source or base, max_files_per_trigger).select(
         "dr_no", "area", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("string").alias("status"))

@@ -55,6 +55,8 @@ def test_dedup_stream_passes_each_number_once(spark, scratch_dir):
     streaming.stream_dedup_reports(spark, base, checkpoint=checkpoint, out=out, source=source)
     _drop(source, base, 1)
     result = streaming.stream_dedup_reports(spark, base, checkpoint=checkpoint, out=out, source=source).collect()
+    kept = [name for _, _, names in os.walk(os.path.join(checkpoint, "state")) for name in names]
+    assert any(name.endswith((".zip", ".changelog")) for name in kept)  # files of the RocksDB store
     numbers = [r["dr_no"] for r in result]
     assert len(numbers) == len(set(numbers))
     con = duck(base)
