@@ -119,8 +119,14 @@ class PieceCoder(WordIds):
             return b"".join(self[w[1:]] for w in words)
         return b"".join(map(self.__getitem__, text.split(" ")))
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.values.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ``ids``, which the positions ``ends`` divide; the first one is the start."""
+        pieces = pa.array(self.values, pa.large_binary()).take(pa.array(ids))
+        if not len(pieces):
+            return [""] * (len(ends) - 1)
+        places = np.frombuffer(pieces.buffers()[1], np.int64)[ends].tolist()
+        data = pieces.buffers()[2].to_pybytes()
+        return [data[a:b].decode(errors="replace")[1:] for a, b in zip(places, places[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -128,9 +134,12 @@ def _coder(model_file: str) -> PieceCoder:
     return PieceCoder(model_file)
 
 
-def encode_pieces(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
+                  decoded: bool = False) -> DataFrame:
     """``doc_id, ids``: the SentencePiece ids of each text; null and empty texts have none.
 
+    With ``decoded``, the text that the ids stand for follows as ``text``, as
+    from :func:`decode_pieces` but without sending the ids to Python again.
     Whole texts are encoded. Repeated rows are repeated; other columns are ignored.
     """
 
@@ -141,11 +150,14 @@ def encode_pieces(documents: DataFrame, model_file: str, id_col: str = "doc_id",
                 rows = batch.slice(start, 500)
                 coded = [coder.encode(t or "") for t in rows.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, coded)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
-                yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["doc_id", "ids"])
+                flat = np.frombuffer(b"".join(coded), "<i4")
+                out = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))}
+                if decoded:
+                    out["text"] = pa.array(coder.decode(flat, ends), pa.string())
+                yield pa.RecordBatch.from_pydict(out)
 
     return (documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, "doc_id long, ids array<int>"))
+            .mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -160,7 +172,9 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         coder = _coder(model_file)
         for batch in batches:
             ids = batch.column(names.index("ids"))
-            texts = [coder.decode(x.values.to_numpy()) if x.is_valid else None for x in ids]
+            ends = np.cumsum([0, *(len(x) if x.is_valid else 0 for x in ids)])
+            texts = coder.decode(ids.flatten().to_numpy(), ends)
+            texts = [text if x.is_valid else None for text, x in zip(texts, ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "text"])
 
     return encoded.select(*[f"`{c}`" for c in names]).mapInArrow(run, schema)
@@ -169,5 +183,5 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The piece ids of all ``documents``, and the checksum of the text that they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read_table(spark, base, "documents"), model), model)
+    decoded = encode_pieces(read_table(spark, base, "documents"), model, decoded=True)
     return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))

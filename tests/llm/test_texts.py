@@ -98,7 +98,9 @@ def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, texts):
     from sentencepiece import SentencePieceProcessor
     model = os.path.join(FOLDER, "piece_bpe_32k.model")
     expected = SentencePieceProcessor(model_file=model)
-    for r in decode_pieces(encode_pieces(documents(spark, texts), model), model).collect():
+    encoded = encode_pieces(documents(spark, texts), model, decoded=True)
+    assert sorted(map(tuple, encoded.collect())) == sorted(map(tuple, decode_pieces(encoded.drop("text"), model).collect()))
+    for r in encoded.collect():
         assert r.ids == expected.encode(texts[r.doc_id] or "")
         assert r.text == (texts[r.doc_id] or "")
 
