@@ -2,12 +2,13 @@
 
 Texts are posted under a 64-bit hash key. A directory gives every key its
 bucket: it starts with one bucket and doubles, splitting each bucket that
-holds too many keys by one more leading bit. Copies are combined before they
-are shuffled, so a text that makes up a third of all rows costs each task one
-row. The task that owns a key compares the texts behind it byte by byte; texts
-that only share the key stay apart in one chain. The finished index holds no
-texts and lies in the shared folder, each bucket together, for the look-up of
-all documents.
+holds too many keys by one more leading bit. Every text is sent to the bucket
+that the directory names, and compared only there. Copies are combined before
+they are shuffled, so a text that makes up a third of all rows costs each task
+one row. The task that owns a key compares the texts behind it byte by byte;
+texts that only share the key stay apart in one chain. The finished index holds
+no texts and lies in the shared folder, each bucket together; a document is
+looked up in its bucket.
 """
 
 from __future__ import annotations
@@ -43,6 +44,13 @@ def directory(keys: DataFrame, bucket_keys: int) -> DataFrame:
     return sizes.select("slot", bucket.alias("bucket"))
 
 
+def _in_buckets(documents: DataFrame, key: str, bucket_keys: int) -> DataFrame:
+    """``documents`` with the column ``_bucket``, which the directory over their column ``key`` gives them."""
+    slots = stored(directory(documents.select(F.col(key).alias("key")), bucket_keys), "copy-directory")
+    return (documents.withColumn("_slot", _slot(F.col(key)))
+            .join(F.broadcast(slots.toDF("_slot", "_bucket")), "_slot").drop("_slot"))
+
+
 def find_exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       bucket_keys: int = 1 << 16) -> DataFrame:
     """One row per document: which document of the same text stays.
@@ -54,34 +62,31 @@ def find_exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: st
     one. Other columns of ``documents`` are ignored; no documents give no rows.
     """
     docs = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = docs.withColumn("key", F.xxhash64("text"))
-    slots = F.broadcast(directory(docs.select("key"), bucket_keys))
-    entries = (docs.groupBy("key", "text")
+    docs = _in_buckets(docs.withColumn("key", F.xxhash64("text")), "key", bucket_keys)
+    entries = (docs.groupBy("_bucket", "key", "text")
                .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-               .withColumn("slot", _slot(F.col("key"))).join(slots, "slot")
-               .repartition("bucket").sortWithinPartitions("bucket", "key")
-               .select("bucket", "key", "text_sha256", "keep_id", "group_size"))
+               .select("_bucket", "key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+               .repartition("_bucket").sortWithinPartitions("_bucket", "key"))
     index = stored(entries, "copy-index")
-    members = docs.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256"))
-    return (members.join(index.drop("bucket"), ["key", "text_sha256"])
+    members = docs.select("doc_id", "_bucket", "key", F.sha2("text", 256).alias("text_sha256"))
+    return (members.join(index, ["_bucket", "key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size",
                     F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
                     "text_sha256"))
 
 
-def drop_exact_copies(documents: DataFrame, text_col: str = "text") -> DataFrame:
+def drop_exact_copies(documents: DataFrame, text_col: str = "text", bucket_keys: int = 1 << 16) -> DataFrame:
     """``documents`` with one row for each text, that with the largest first column (the id); all columns stay.
 
-    The rows are those that own the entries of the index, so they come straight
-    from the tasks that compare the texts. Equal ids are decided by the next
-    columns, which must be orderable. Null and empty texts are the same text.
+    The rows come straight from the tasks that compare the texts of a bucket.
+    Equal ids are decided by the next columns, which must be orderable. Null and
+    empty texts are the same text.
     """
     rest = [f"`{c}`" for c in documents.columns]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return (documents.select(F.xxhash64(text).alias("_key"), text.alias("_text"), F.struct(
-                *[F.col(c) for c in rest if c != f"`{text_col}`"], F.col(text_col).isNotNull().alias("_given")).alias("_row"))
-            .groupBy("_key", "_text").agg(F.max("_row").alias("_row"))
+    rows = documents.select(F.xxhash64(text).alias("_key"), text.alias("_text"), F.struct(
+        *[F.col(c) for c in rest if c != f"`{text_col}`"], F.col(text_col).isNotNull().alias("_given")).alias("_row"))
+    return (_in_buckets(rows, "_key", bucket_keys).groupBy("_bucket", "_key", "_text").agg(F.max("_row").alias("_row"))
             .select(*[F.when(F.col("_row._given"), F.col("_text")).alias(text_col) if c == f"`{text_col}`"
                       else F.col(f"_row.{c}") for c in rest]))
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from beatlog.llm import exact_copies
 from beatlog.llm.exact_copies import directory, drop_exact_copies, find_exact_copies
 from tests.llm.rows import documents
 
@@ -51,3 +52,12 @@ def test_directory_splits_only_overfull_buckets(spark):
     assert sum(sizes.values()) == 5_000
     assert 5 <= len(sizes) <= 16
     assert max(sizes.values()) <= 1_100
+
+
+def test_texts_are_compared_only_in_the_bucket_of_the_directory(spark, monkeypatch):
+    docs = documents(spark, [f"text {i % 50}" for i in range(100)])
+    slots = [r.slot for r in docs.select(F.shiftrightunsigned(F.xxhash64("text"), 50).alias("slot")).distinct().collect()]
+    missing = slots[0]
+    monkeypatch.setattr(exact_copies, "directory", lambda keys, n: directory(keys, n).where(F.col("slot") != missing))
+    assert find_exact_copies(docs).count() == 98
+    assert drop_exact_copies(docs).count() == 49
