@@ -50,6 +50,8 @@ from beatlog.plans.locations import (
     location_hotspots,
     location_quality_report,
     repeat_locations,
+    restored_locations,
+    significant_hotspots,
     street_reports,
 )
 from beatlog.plans.mo_codes import (
@@ -95,7 +97,7 @@ from beatlog.plans.stations import (
     weapon_share_by_area,
     weapon_station_load,
 )
-from beatlog.plans.updates import apply_status_updates, solve_time_by_offence, unsolved_backlog
+from beatlog.plans.updates import apply_status_updates, solve_time_by_offence, status_history, unsolved_backlog
 from beatlog.plans.victims import (
     age_band_clearance,
     approx_victim_age_quantiles,

@@ -67,6 +67,32 @@ def unsolved_backlog(spark: SparkSession, base: str) -> DataFrame:
             .select("area", "month", "opened", F.coalesce(F.sum("turn").over(so_far), F.lit(0)).alias("unsolved")))
 
 
+def status_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The periods in which each report kept one status, from its opening on, stored as ``<out>/status_history``.
+
+    A report opens as IC at the start of its earliest readable report date;
+    changes from before count from that moment. ``valid_to`` is the start of the
+    next period and NULL for the last one, so the status at a moment is that of
+    the row with ``valid_from <= moment`` and no ``valid_to`` up to it.
+    """
+    target = f"{out or run_folder(spark, 'status_history')}/status_history"
+    opened = (incidents(spark, base).groupBy("dr_no").agg(F.min(loose_date(F.col("date_rptd"))).alias("day"))
+              .where(F.col("day").isNotNull()).select("dr_no", F.col("day").cast("timestamp_ntz").alias("opened")))
+    # One status for each moment first, so that a change repeated many times is one row.
+    changes = (read_table(spark, base, "status_updates").groupBy("dr_no", F.col("changed_at").cast("timestamp_ntz").alias("changed_at"))
+               .agg(F.min("status").alias("status")).where(F.col("changed_at").isNotNull())
+               .join(opened, "dr_no").select("dr_no", F.greatest("opened", "changed_at").alias("valid_from"), "changed_at", "status"))
+    opening = opened.select("dr_no", F.col("opened").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                            F.lit("IC").alias("status"))
+    moments = (opening.union(changes).groupBy("dr_no", "valid_from")
+               .agg(F.max(F.struct("changed_at", "status"))["status"].alias("status")))
+    report = Window.partitionBy("dr_no").orderBy("valid_from")
+    turns = (moments.withColumn("before", F.lag(F.struct("status")).over(report))
+             .where(F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status"))))
+    write_parquet(turns.select("dr_no", "status", "valid_from", F.lead("valid_from").over(report).alias("valid_to")), target)
+    return spark.read.parquet(target)
+
+
 def solve_time_by_offence(spark: SparkSession, base: str) -> DataFrame:
     """Per offence code: reports, how many were ever solved, within 30 and 365 days, and the median number of days.
 
