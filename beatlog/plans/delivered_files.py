@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatlog.sources.files import read_csv_text, read_text_lines, run_folder, write_parquet
+from beatlog.sources.files import read_csv_text, read_text_lines, run_folder, stored, write_parquet
 
 # How NULL is written in files without a header.
 NULL_FIELD = r"\N"
@@ -17,15 +17,14 @@ _WHOLE = r"^(0|-?[1-9][0-9]*)$"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
-_EXPORTED = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+_EXPORTED = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
 
 
 def exported_moment(c: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss AM/PM`` as a timestamp without time zone; NULL for anything else."""
-    day = F.try_to_date(F.when(c.rlike(_EXPORTED), F.substring(c, 1, 10)), "MM/dd/yyyy")
-    hour = F.substring(c, 12, 2).try_cast("int") % 12 + F.when(c.endswith("PM"), 12).otherwise(0)
-    return F.when(day.isNotNull(), F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), hour, F.substring(c, 15, 2).try_cast("int"), F.substring(c, 18, 2).try_cast("int")))
+    iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2), F.substring(c, 11, 9))
+    moment, twelve, half = F.when(c.rlike(_EXPORTED), iso).try_cast("timestamp_ntz"), F.substring(c, 12, 2) == "12", F.expr("interval '12' hour")
+    return (F.when(c.endswith("AM") & twelve, moment - half).when(c.endswith("PM") & ~twelve, moment + half).otherwise(moment))
 
 
 def _typed(c: Column, kind: T.DataType) -> Column:
@@ -44,15 +43,21 @@ def load_headerless_files(spark: SparkSession, path: str, schema: T.StructType,
     A line fits if it has one field for each column, and each is ``\\N`` (NULL) or
     a value of its type. Timestamps are written as MM/dd/yyyy hh:mm:ss AM/PM.
     Text stays as it is: nothing is unquoted or trimmed, and empty text isn't NULL.
+    Every line is parsed once; both results are read from what that leaves.
     """
-    fields = F.split("value", r"\Q" + sep + r"\E", -1)
-    lines = read_text_lines(spark, path).withColumn("fields", fields)
-    texts = [F.when(F.get("fields", F.lit(i)) != NULL_FIELD, F.get("fields", F.lit(i))) for i in range(len(schema))]
-    values = [_typed(text, f.dataType) for text, f in zip(texts, schema)]
-    fits = reduce(lambda a, b: a & b, [text.isNull() | value.isNotNull() for text, value in zip(texts, values)],
-                  F.size("fields") == len(schema))
-    write_parquet(lines.where(~fits).select("value"), rejected or run_folder(spark, "rejected-lines"))
-    return lines.where(fits).select(*[v.alias(f.name) for v, f in zip(values, schema)])
+    escaped = "".join(c if c.isalnum() else "\\" + c for c in sep)
+    texts = F.transform(F.split("value", escaped, -1), lambda t: F.when(t != NULL_FIELD, t))
+    lines = read_text_lines(spark, path).select("value", texts.alias("texts"))
+    values = [_typed(F.get("texts", F.lit(i)), f.dataType).alias(f"v{i}") for i, f in enumerate(schema)]
+    filled = F.size(F.filter("texts", lambda t: t.isNotNull()))
+    # Counting what is filled and what could be read avoids a filter, which would split each line again for every column.
+    lines = lines.select("value", F.size("texts").alias("fields"), filled.alias("filled"), *values)
+    read = reduce(lambda a, b: a + b, [F.col(f"v{i}").isNotNull().cast("int") for i in range(len(schema))])
+    fits = (F.col("fields") == len(schema)) & (F.col("filled") == read)
+    row = F.struct(*[F.col(f"v{i}").alias(f.name) for i, f in enumerate(schema)])
+    parsed = stored(lines.select(F.when(fits, row).alias("row"), F.when(~fits, F.col("value")).alias("value")), "parsed-lines")
+    write_parquet(parsed.where("row is null").select("value"), rejected or run_folder(spark, "rejected-lines"))
+    return parsed.where("row is not null").select("row.*")
 
 
 def _fitting(c: Column) -> dict[str, Column]:

@@ -31,6 +31,15 @@ def test_lines_that_do_not_fit_are_set_aside_unchanged(spark, scratch_dir):
     assert sorted(r[0] for r in spark.read.parquet(side).collect()) == sorted(bad)
 
 
+def test_lines_are_parsed_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "in.txt")
+    with open(path, "w") as f:
+        f.write("1|\\N|a|2.5\nx\n")
+    found = plans.load_headerless_files(spark, path, SCHEMA, rejected=os.path.join(scratch_dir, "side"))
+    assert found.collect() == [(1, None, "a", 2.5)]
+    assert all("in.txt" not in file for file in found.inputFiles())  # the rows come from what the first pass kept
+
+
 def test_types_follow_from_all_values(spark, scratch_dir):
     columns = {"whole": (["1", "-20", ""], "bigint"), "code": (["0416", "1", ""], "string"), "number": (["1", "2.5", ""], "double"),
                "large": (["9223372036854775808", "1", ""], "string"), "day": (["2021-03-09", "", ""], "date"),
