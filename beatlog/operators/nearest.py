@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatlog.functions.geo import haversine_km
+from beatlog.functions.geo import EARTH_RADIUS_KM, haversine_km
+from beatlog.operators.within import in_space
 from beatlog.sources.files import stored
 
 # A map with so many sites at most isn't divided.
@@ -42,8 +43,24 @@ def usable_sites(stations: DataFrame, key: str = "division", lat: str = "y", lon
 
 
 def _site_struct(key: str, extra: tuple[str, ...]) -> Column:
+    place = zip("xyz", in_space(F.col("site_lat"), F.col("site_lon")))
     return F.struct(F.col("site_lat").alias("lat"), F.col("site_lon").alias("lon"),
-                    F.col(key).alias("key"), *[F.col(e) for e in extra])
+                    F.col(key).alias("key"), *[F.col(e) for e in extra], *[v.alias(f"_{c}") for c, v in place])
+
+
+def _in_space(points: DataFrame, lat: str, lon: str) -> DataFrame:
+    """``points`` with their positions in space, from which ``_square`` takes distances to many sites with few operations."""
+    return points.withColumns({f"_{c}": v for c, v in zip("xyz", in_space(F.col(lat), F.col(lon)))})
+
+
+def _square(site: Column) -> Column:
+    """The square of the straight distance through the earth, which grows with the great-circle distance."""
+    x, y, z = [(F.col(c) - site[c]) * (F.col(c) - site[c]) for c in ("_x", "_y", "_z")]
+    return x + y + z
+
+
+def _great_circle_km(square: Column) -> Column:
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(square) / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
 def _cell(lat: Column, lon: Column, side: float) -> Column:
@@ -57,8 +74,8 @@ def _centre(cell: Column, side: float) -> tuple[Column, Column]:
 def sites_by_cell(points: DataFrame, sites: DataFrame, k: int, lat: str, lon: str, key: str,
                   extra: tuple[str, ...], sides: tuple[float, ...]) -> DataFrame:
     """``(cell, sites)`` for each finest cell that holds points: all sites that are among the ``k`` nearest of any of them."""
-    finest = (points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-              .select(_cell(F.col(lat), F.col(lon), sides[-1]).alias("finest")).distinct())
+    finest = stored(points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+                    .select(_cell(F.col(lat), F.col(lon), sides[-1]).alias("finest")).distinct(), "cells")
 
     def cells(side: float) -> Column:
         return _cell(*_centre(F.col("finest"), sides[-1]), side)
@@ -85,7 +102,7 @@ def _with_sites(points: DataFrame, sites: DataFrame, k: int, lat: str, lon: str,
     if sites.limit(CELL_SITES + 1).count() <= CELL_SITES:
         return points.withColumn("_sites", sites.agg(F.collect_list(_site_struct(key, extra))).scalar())
     points = stored(points, "points")  # the first of two reads is for the cells that hold points
-    found = sites_by_cell(points, sites, k, lat, lon, key, extra, sides)
+    found = stored(sites_by_cell(points, sites, k, lat, lon, key, extra, sides), "cell-sites")
     found = found.select(F.col("cell.row").alias("_row"), F.col("cell.col").alias("_col"), F.col("sites").alias("_sites"))
     cell = _cell(F.col(lat), F.col(lon), sides[-1])
     return (points.withColumn("_row", cell["row"]).withColumn("_col", cell["col"])
@@ -131,15 +148,12 @@ def with_nearest_sites(points: DataFrame, sites: DataFrame, k: int, lat: str = "
     points with a NULL coordinate, or no site at all, get NULL. For a minimum
     over many points, ``nearest_by`` is faster. Dense sites want finer ``sides``.
     """
-    def candidate(s: Column) -> Column:
-        return F.struct(haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("km"),
-                        s["key"].alias("key"), *[s[e].alias(e) for e in extra])
-
-    nearest = F.transform("_sites", candidate)
-    nearest = F.array(F.array_min(nearest)) if k == 1 else F.slice(F.array_sort(nearest), 1, k)
+    near = F.transform("_sites", lambda s: F.struct(_square(s).alias("square"), s["key"].alias("key"), *[s[e].alias(e) for e in extra]))
+    near = F.array(F.array_min(near)) if k == 1 else F.slice(F.sort_array(near), 1, k)
+    nearest = F.transform(near, lambda s: F.struct(_great_circle_km(s["square"]).alias("km"), s["key"].alias("key"), *[s[e].alias(e) for e in extra]))
     placed = F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.size("_sites") > 0)
-    return (_with_sites(points, sites, k, lat, lon, key, extra, sides)
-            .withColumn(out, F.when(placed, nearest)).drop("_sites"))
+    return (_in_space(_with_sites(points, sites, k, lat, lon, key, extra, sides), lat, lon)
+            .withColumn(out, F.when(placed, nearest)).drop("_sites", "_x", "_y", "_z"))
 
 
 def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -148,6 +162,22 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, lat: str = "lat", lon
     return with_nearest_sites(points, sites, 1, lat, lon, key, extra, out).withColumn(out, F.get(out, 0))
 
 
+def with_nearest_and_matching_site(points: DataFrame, sites: DataFrame, point_match: str, site_match: str, lat: str = "lat",
+                                   lon: str = "lon", key: str = "division") -> DataFrame:
+    """Add ``nearest = struct(km, key)``, and ``matching = struct(km)`` of the site whose ``site_match`` equals ``point_match``.
+
+    Of several matching sites, the one with the smallest key counts; without any, ``matching.km`` is NULL. Each point is
+    settled by itself, so memory doesn't depend on how many points there are.
+    """
+    first = F.rank().over(Window.partitionBy(site_match).orderBy(key))
+    own = (sites.where(F.col(site_match).isNotNull()).withColumn("_nth", first).where(F.col("_nth") == 1)
+           .groupBy(F.col(site_match).alias("_match")).agg(F.collect_set(_site_struct(key, ())).alias("_own")))
+    placed = F.col("_own").isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    km = F.when(placed, _great_circle_km(F.array_min(F.transform("_own", _square))))
+    both = with_nearest_site(points, sites, lat, lon, key).join(own, F.col(point_match) == F.col("_match"), "left")
+    return _in_space(both, lat, lon).withColumn("matching", F.struct(km.alias("km"))).drop("_match", "_own", "_x", "_y", "_z")
+
+
 def _site_arrays(sites: DataFrame, key: str, extra: tuple[str, ...],
                  max_sites_per_pass: int, n: int | None = None) -> list[Column]:
     """Scalar-subquery arrays of the sites, each at most ``max_sites_per_pass`` long."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from beatlog import plans
 from beatlog.functions import is_located, loose_date
-from beatlog.operators.nearest import with_nearest_sites
+from beatlog.operators.nearest import sites_by_cell, with_nearest_sites
+from beatlog.plans.places import CAMERA_CELLS
 from beatlog.sources import INCIDENT_TABLES, incidents, read_table
 from tests.conftest import data_dir
 
@@ -66,6 +67,15 @@ def test_nearest_cameras_equal_brute_force(spark, scratch_dir):
             assert {r.camera_id for r in found[dr_no]} == set(ids[best[:3]].tolist())
 
 
+def test_few_cameras_are_compared_for_a_place(spark):
+    draw = np.random.default_rng(4)
+    spread = lambda n: [(i, *map(float, p)) for i, p in enumerate(draw.uniform((34, -118), (34.1, -117.9), (n, 2)))]
+    cameras = spark.createDataFrame(spread(2_000), "id long, site_lat double, site_lon double")
+    points = spark.createDataFrame(spread(2_000), "dr_no long, lat double, lon double")
+    kept = sites_by_cell(points, cameras, 3, "lat", "lon", "id", (), CAMERA_CELLS)
+    assert kept.agg(F.avg(F.size("sites"))).first()[0] < 15
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_series_are_the_chains_of_near_reports(spark, folder):
     base = data_dir(folder)
