@@ -28,11 +28,11 @@ from beatlog.functions import (
 from beatlog.operators.codes import code_semi_join, weapon_codes, with_code_match
 from beatlog.operators.kmeans import seeded_kmeans
 from beatlog.operators.nearest import (
-    near_sites,
     nearest_by,
     nearest_per_key,
     site_pairs,
     usable_sites,
+    with_nearest_and_matching_site,
 )
 from beatlog.plans._sinks import csv_round_trip
 from beatlog.sources import incidents, mo_lines, stations
@@ -155,23 +155,6 @@ def station_distance_bands(spark: SparkSession, base: str) -> DataFrame:
     return nearest.groupBy("division", band.alias("band")).agg(F.count(F.lit(1)).alias("incidents"))
 
 
-def _own_station(points: DataFrame, sites: DataFrame, *by: str) -> DataFrame:
-    """Points counted by ``by`` and place, with the km to the station of their area and to the nearest one.
-
-    Columns: ``*by, n, own_km, nearest_km``. An area's station is the one whose
-    ``prec`` equals it; of several, the one with the smallest name counts.
-    ``own_km`` is NULL for an area without a station that has coordinates.
-    """
-    place = [*by, "lat", "lon", "n"]
-    near = (near_sites(points.groupBy(*place[:-1]).agg(F.count(F.lit(1)).alias("n")), sites)
-            .groupBy(*place).agg(F.min("km").alias("nearest_km")))
-    first = F.rank().over(Window.partitionBy("prec").orderBy("division"))
-    own = (sites.where(F.col("prec").isNotNull()).withColumn("nth", first).where(F.col("nth") == 1)
-           .select(F.col("prec").alias("area"), "site_lat", "site_lon"))
-    km = haversine_km(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
-    return near.join(own, "area", "left").groupBy(*place, "nearest_km").agg(F.min(km).alias("own_km"))
-
-
 def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
     """Per area: located reports, their mean km to the area's own station, and how often it is nearest.
 
@@ -180,11 +163,10 @@ def area_station_proximity(spark: SparkSession, base: str) -> DataFrame:
     """
     points = incidents(spark, base).where(is_located(F.col("lat"), F.col("lon"))).select("area", "lat", "lon")
     sites = usable_sites(stations(spark, base), extra=("prec",))
-    n, own_km = F.col("n"), F.col("own_km")
-    return (_own_station(points, sites, "area").groupBy("area")
-            .agg(F.sum(n).alias("located_reports"),
-                 safe_ratio(F.sum(own_km * n), F.sum(F.when(own_km.isNotNull(), n))).alias("own_station_km"),
-                 F.sum(F.when(own_km <= F.col("nearest_km"), n).otherwise(0)).alias("own_is_nearest")))
+    own_km = F.col("matching.km")
+    return (with_nearest_and_matching_site(points, sites, "area", "prec").groupBy("area")
+            .agg(F.count(F.lit(1)).alias("located_reports"), F.avg(own_km).alias("own_station_km"),
+                 F.count_if(own_km <= F.col("nearest.km")).alias("own_is_nearest")))
 
 
 def station_catchment_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -197,9 +179,10 @@ def station_catchment_overlap(spark: SparkSession, base: str) -> DataFrame:
     points = (incidents(spark, base).where(is_located(F.col("lat"), F.col("lon")))
               .select("area", loose_year(F.col("date_rptd")).alias("year"), "lat", "lon"))
     sites = usable_sites(stations(spark, base), extra=("prec",))
-    n, own_km = F.col("n"), F.col("own_km")
-    counts = (_own_station(points, sites, "area", "year").where(own_km.isNotNull()).groupBy("area", "year")
-              .agg(F.sum(n).alias("reports"), F.sum(F.when(own_km > F.col("nearest_km"), n).otherwise(0)).alias("nearer_other")))
+    own_km = F.col("matching.km")
+    counts = (with_nearest_and_matching_site(points, sites, "area", "prec").groupBy("area", "year")
+              .agg(F.count(own_km).alias("reports"), F.count_if(own_km > F.col("nearest.km")).alias("nearer_other"))
+              .where(F.col("reports") > 0))
     served = sites.select(F.col("prec").alias("area"), "division").where(F.col("area").isNotNull())
     return (counts.join(served, "area")
             .select("division", "year", "reports", "nearer_other",
