@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatlog.sources.files import read_csv_text, read_text_lines, run_folder, stored, write_parquet
+from beatlog.sources.files import has_line_breaks, read_csv_text, read_text_lines, run_folder, stored, write_parquet
 
 # How NULL is written in files without a header.
 NULL_FIELD = r"\N"
@@ -79,7 +79,7 @@ def ingest_undeclared_files(spark: SparkSession, files: dict[str, str], out: str
     """
     target, report = (out or run_folder(spark, "undeclared-files")).rstrip("/"), []
     for name, path in files.items():
-        text = read_csv_text(spark, path)
+        text = read_csv_text(spark, path, line_breaks=has_line_breaks(spark, path))
         names = text.columns
         text = text.toDF(*[f"c{i}" for i in range(len(names))])
         checks = [F.count(c).alias(f"{c}_filled") for c in text.columns]

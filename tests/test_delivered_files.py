@@ -55,6 +55,22 @@ def test_types_follow_from_all_values(spark, scratch_dir):
     assert {r.text for r in table.collect()} == {'a, "b"\nc', "", None} and table.where("code = '0416'").count() == 1
 
 
+@pytest.mark.parametrize("last,shared", [("plain", True), ('"two\nlines"', False)])
+def test_many_tasks_ingest_a_large_file_without_line_breaks(spark, scratch_dir, last, shared):
+    path = os.path.join(scratch_dir, "in.csv")
+    with open(path, "w") as f:
+        f.write("id,text\n" + "".join(f'{i},"a, ""{i}"""\n' for i in range(50_000)) + f"50000,{last}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        found = plans.ingest_undeclared_files(spark, {"t": path}, scratch_dir).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r.column_name, r.type, r.filled) for r in found] == [("id", "bigint", 50_001), ("text", "string", 50_001)]
+    table = spark.read.parquet(f"{scratch_dir}/t.parquet")
+    assert (len(table.inputFiles()) > 3) == shared
+    assert table.where("id = 50000").first().text == last.strip('"') and table.where("id = 7").first().text == 'a, "7"'
+
+
 @pytest.mark.parametrize("codes", [None, ["0416", "1822 0344", "("], []])
 def test_unrecorded_weapons_equal_a_search_by_hand(spark, codes):
     base = data_dir("odd")
