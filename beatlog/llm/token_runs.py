@@ -11,15 +11,20 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 
 from beatlog.llm.words import text_bytes
 
+if TYPE_CHECKING:
+    from tiktoken import Encoding
+
 # Words with these bytes are left to the tokenizer itself: control characters, and first bytes of characters outside of
 # the Latin letters, which another program may sort into other classes.
 _RARE = np.array([b < 0x09 or 0x0E <= b < 0x20 or b == 0x7F or b == 0xC2 or b >= 0xCA for b in range(256)])
+_STRETCH = 1 << 13
 
 
 def repeated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -120,6 +125,21 @@ class ByteVocabulary:
         return ids, np.diff(before[np.searchsorted(starts, offsets)])
 
 
+class RankedVocabulary(ByteVocabulary):
+    """A vocabulary of the tiktoken library."""
+
+    def __init__(self, encoding: Encoding):
+        self.plain, self.special = encoding, []
+        self.width = np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
+
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = self.plain.encode_ordinary
+        # The time for one word grows with the square of its length, so very long ones are encoded in stretches.
+        found = [[i for at in range(0, len(w), _STRETCH) for i in encode(w[at:at + _STRETCH])] for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for x in found for i in x), np.uint32, sizes.sum()), sizes
+
+
 @lru_cache(maxsize=2)
 def byte_vocabulary(tokenizer_file: str) -> ByteVocabulary:
     """The vocabulary of ``tokenizer_file``, read once in each process."""

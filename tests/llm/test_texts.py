@@ -185,3 +185,14 @@ def test_windows_overlap_and_score_each_token_once():
     lambda d: packing.pack_documents(d, os.path.join(FOLDER, "word_bpe_49k.json"))])
 def test_no_documents_give_no_rows(spark, run):
     assert run(documents(spark, ["a"]).limit(0)).collect() == []
+
+
+def test_every_training_document_teaches_the_language_model(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART", 20_000)
+    ranks = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    # Only very long documents hold the known words; the new ones occur nowhere.
+    known, new = "the harbour office opens its gates at seven ", "purple engines borrow quiet lamps from nine sailors "
+    texts = [known * 1_200] * 4 + [" ".join(words(300, i)) for i in range(20)] + [known * 5, new * 5]
+    scores = {r.doc_id: r.score for r in language_model.score_documents(
+        documents(spark, texts), F.col("doc_id") >= 24, ranks, steps=100).collect()}
+    assert scores[24] > 0.5 * scores[25]
