@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatlog import plans
-from beatlog.functions import is_located, loose_date
+from beatlog.functions import haversine_km, is_located, loose_date
 from beatlog.operators.nearest import sites_by_cell, with_nearest_sites
+from beatlog.operators.within import cube, cubes_within, spread_within
 from beatlog.plans.places import CAMERA_CELLS
 from beatlog.sources import INCIDENT_TABLES, incidents, read_table
 from tests.conftest import data_dir
@@ -115,3 +116,15 @@ def test_forecast_beats_the_counts_of_a_year_earlier(spark):
     ours = sum(abs(r.expected_reports - true[r.area, r.month]) for r in found)
     naive = sum(abs(true[r.area, r.month.replace(year=r.month.year - 1)] - true[r.area, r.month]) for r in found)
     assert ours < naive
+
+
+def test_points_are_spread_over_the_cubes_of_all_near_places(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, float(lat), float(lon), float(lat + a), float(lon + b)) for i, (lat, lon, a, b) in enumerate(
+        zip(draw.uniform(-90, 89.9, 3_000), draw.uniform(-180, 180, 3_000), *draw.uniform(-0.002, 0.002, (2, 3_000))))]
+    points = (spark.createDataFrame(rows, "i int, lat double, lon double, lat2 double, lon2 double")
+              .where(haversine_km(*map(F.col, ("lat", "lon", "lat2", "lon2"))) <= 0.2).cache())
+    spread = spread_within(points, "lat", "lon", 0.2, 0.4)
+    met = spread.where(F.struct("x", "y", "z") == cube(F.col("lat2"), F.col("lon2"), 0.4))
+    assert met.count() == points.count() > 1_000
+    assert spread.count() < 0.8 * points.select(F.explode(cubes_within(F.col("lat"), F.col("lon"), 0.2, 0.4))).count()
